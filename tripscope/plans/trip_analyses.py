@@ -82,6 +82,15 @@ def ranked(counts: DataFrame, order: str = "numeric") -> DataFrame:
     return with_positions(counts, rank_order(order)).select("key", "n", "position")
 
 
+def ranked_location_counts(
+    trips: DataFrame, year: int = 2016, month: int | None = 1, digits: int = 4
+) -> DataFrame:
+    """Ranked pickups per cell in the period for any trip DataFrame, every
+    row counted (no collapsing of repeated deliveries)."""
+    rows = trips.where(in_period("pickup_ts", year, month))
+    return ranked(location_counts(rows, digits))
+
+
 # ---------------------------------------------------------------- queries
 
 
