@@ -150,20 +150,23 @@ def usable_rows(lines: DataFrame, needs: Sequence[str], on_malformed: str = "dro
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
     rows = data_lines(lines)
-    if on_malformed == "fail":
-        relevant = {"short", "bad_pickup_ts"}
+    if on_malformed == "drop":
+        cond = (F.col("n_fields") >= 7) & F.col("pickup_ts").isNotNull()
         for col in needs:
-            relevant.update(_NEEDS.get(col, ()))
-        bad = _first_relevant_failure(sorted(relevant, key=MALFORMED_REASONS.index))
-        msg = F.concat(
-            F.lit("malformed trip line "), F.col("file_name"), F.lit(" @"), F.col("byte_offset").cast("string"),
-            F.lit(": "), bad,
-        )
-        rows = rows.where(F.when(bad.isNotNull(), F.raise_error(msg)).otherwise(F.lit(True)))
-    cond = (F.col("n_fields") >= 7) & F.col("pickup_ts").isNotNull()
+            cond = cond & F.col(col).isNotNull()
+        return rows.where(cond).select(*TYPED_COLUMNS)
+    # 'fail': the values the analysis reads carry the check themselves, so it
+    # runs wherever they are used and no filter can drop a bad line first.
+    relevant = {"short", "bad_pickup_ts"}
     for col in needs:
-        cond = cond & F.col(col).isNotNull()
-    return rows.where(cond).select(*TYPED_COLUMNS)
+        relevant.update(_NEEDS.get(col, ()))
+    bad = _first_relevant_failure(sorted(relevant, key=MALFORMED_REASONS.index))
+    msg = F.concat(
+        F.lit("malformed trip line "), F.col("file_name"), F.lit(" @"), F.col("byte_offset").cast("string"),
+        F.lit(": "), bad,
+    )
+    guarded = {c: F.when(bad.isNotNull(), F.raise_error(msg)).otherwise(F.col(c)) for c in ("pickup_ts", *needs)}
+    return rows.withColumns(guarded).select(*TYPED_COLUMNS)
 
 
 def _first_relevant_failure(reasons: Sequence[str]) -> Column:
