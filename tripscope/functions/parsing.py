@@ -39,9 +39,14 @@ def strip_blanks(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(_BLANK_CHARS))
 
 
-def split_fields(line: Column | str) -> Column:
-    """Split a line at every comma, keeping empty trailing fields."""
-    return F.split(_col(line), ",", -1)
+def split_fields(line: Column | str, keep: int | None = None) -> Column:
+    """Split a line at every comma, keeping empty trailing fields.
+
+    With ``keep`` only the first ``keep`` fields are separated and the rest
+    of the line stays in one last element; a long trailing note is then not
+    cut into pieces nobody reads.
+    """
+    return F.split(_col(line), ",", -1 if keep is None else keep + 1)
 
 
 def parse_wallclock(text: Column | str) -> Column:

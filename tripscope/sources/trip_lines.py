@@ -71,8 +71,12 @@ def is_blank(line: Column | str = "line") -> Column:
     return strip_blanks(c) == ""
 
 
+# Fields read from a data line: 0 to 6.  Splitting stops after them.
+_READ_FIELDS = 7
+
+
 def _parsed(line: Column) -> dict[str, Column]:
-    fields = split_fields(line)
+    fields = split_fields(line, keep=_READ_FIELDS)
 
     def field(i: int) -> Column:
         return strip_blanks(F.get(fields, i))
