@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,func,sql_name", CASES, ids=[c[2] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, module, func, sql_name):
+def test_matches_duckdb_statement(spark, sf_dir, duck, module, func, sql_name):
     query = getattr(module, func)
     sql = getattr(module, sql_name.upper() + "_SQL")
     assert_same_rows(query(spark, sf_dir), duck, sql)

@@ -18,7 +18,7 @@ def latest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_deliveries(trips(spark, tables_dir))
 
 
-# DuckDB: the latest delivery per trip, as a CTE used by the reference SQL.
+# DuckDB: the latest delivery per trip, as a CTE for the DuckDB statements.
 LATEST_TRIPS_CTE = """latest AS (
     SELECT * FROM trips
     QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) = 1

@@ -129,7 +129,7 @@ def write_ranked_reports(
         parsed.unpersist()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 # DuckDB: every count line with its tokens, status, key and count.
 PARSED_COUNT_LINES_CTE = """tok AS (

@@ -173,7 +173,7 @@ def top_locations_year(spark: SparkSession, tables_dir: str, year: int = 2016, k
     return top_k(location_counts(rows), k, [F.col("n").desc(), F.col("key")]).select("rank", "key", "n")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _JAN = "pickup_ts >= TIMESTAMP '2016-01-01' AND pickup_ts < TIMESTAMP '2016-02-01'"
 _Y2016 = "pickup_ts >= TIMESTAMP '2016-01-01' AND pickup_ts < TIMESTAMP '2017-01-01'"

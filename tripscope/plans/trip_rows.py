@@ -63,7 +63,7 @@ def trip_cells(spark: SparkSession, tables_dir: str, digits: int = 4) -> DataFra
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 TRIPS_IN_YEAR_SQL = "SELECT * FROM trips WHERE pickup_ts >= TIMESTAMP '2016-01-01' AND pickup_ts < TIMESTAMP '2017-01-01'"
 
