@@ -89,3 +89,33 @@ def test_no_trips_give_no_rows(golden):
     assert ta.mean_distance(golden, 1999).count() == 0
     assert ta.mean_duration(golden, 1999, 1).count() == 0
     assert ta.ranked_location_counts(golden, 1999, 1).count() == 0
+
+
+def test_implausible_reasons_on_made_up_trips(spark, scratch_dir):
+    from tripscope.plans.deliveries import implausible_trips
+
+    rows = [
+        # id, pickup, dropoff, distance, lon, lat
+        (1, "2016-01-01 08:00:00", "2016-01-01 08:10:00", -1.0, -73.99, 40.75),
+        (2, "2016-01-01 08:00:00", "2016-01-03 08:10:00", 5000.0, -73.99, 40.75),
+        (3, "2016-01-01 08:00:00", "2016-01-01 08:01:00", 10.0, -73.99, 95.0),
+        (4, "2016-01-01 08:00:00", "2016-01-01 07:00:00", 1.0, 50.0, None),
+        (5, "2016-01-01 08:00:00", None, None, 0.0, 0.0),
+        (6, "2016-01-01 08:00:00", "2016-01-01 08:30:00", 5.0, 200.0, None),
+    ]
+    df = spark.createDataFrame(
+        [(i, dt.datetime.fromisoformat(p), dt.datetime.fromisoformat(d) if d else None, dist, lon, lat,
+          dt.datetime(2016, 1, 2)) for i, p, d, dist, lon, lat in rows],
+        "trip_id long, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, trip_distance float, "
+        "pickup_lon float, pickup_lat float, received_at timestamp_ntz",
+    )
+    path = f"{scratch_dir}/trips.parquet"
+    df.write.parquet(path)
+    got = {r.trip_id: list(r.reasons) for r in implausible_trips(spark, scratch_dir).collect()}
+    assert got == {
+        1: ["negative_distance"],
+        2: ["absurd_distance", "long_duration", "too_fast"],
+        3: ["too_fast", "bad_point"],
+        4: ["negative_duration"],
+        6: ["bad_point"],
+    }
