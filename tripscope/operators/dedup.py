@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,12 +18,20 @@ def latest_deliveries(
     choice is unique.  With ``count_as`` the number of deliveries of the key
     (repeats included) is added under that name.
 
-    Plan: one hash shuffle on ``key`` and a sort within each partition.  A trip
-    has only a handful of deliveries, so no partition is skewed by this key,
-    and columns not used above are pruned before the shuffle by Catalyst.
+    Plan: a hash aggregate per ``key`` of ``max(struct(version, ...))`` --
+    the struct orders by ``version`` first.  Each task first keeps the latest
+    delivery it holds of every trip (partial aggregation), then one shuffle on
+    ``key`` brings the candidates together; no sort of the whole table is
+    needed.  A trip has only a handful of deliveries, so no key is hot.  The
+    struct carries every column of ``trips``: project the columns an analysis
+    reads before calling, and the Parquet scan reads only those.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    out = trips.withColumn("_delivery_rank", F.row_number().over(w))
+    others = [c for c in trips.columns if c not in (key, version)]
+    aggs = [F.max(F.struct(version, *others)).alias("_latest")]
     if count_as:
-        out = out.withColumn(count_as, F.count(F.lit(1)).over(Window.partitionBy(key)))
-    return out.where(F.col("_delivery_rank") == 1).drop("_delivery_rank")
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    out = trips.groupBy(key).agg(*aggs)
+    keep = [key, f"_latest.{version}", *[f"_latest.{c}" for c in others]]
+    if count_as:
+        keep.append(count_as)
+    return out.select(*keep).select(*trips.columns, *([count_as] if count_as else []))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.calendar import elapsed_seconds, in_period, month_label, weekday_name
 from tripscope.functions.location import has_location, location_cell
 from tripscope.operators.dedup import latest_deliveries
-from tripscope.plans.common import latest_trips, trips
+from tripscope.plans.common import DISTANCE, POINT, TIMES, latest_trips, trips
 
 # Relative standard deviation asked of the distinct-count sketch (1%); five
 # standard deviations stay inside a 5% error.
@@ -37,7 +37,7 @@ def approx_distance_quantiles_year(
     spark: SparkSession, tables_dir: str, year: int = 2016, qs: Sequence[float] = (0.25, 0.5, 0.75, 0.95, 0.99)
 ) -> DataFrame:
     """Approximate quantiles of the year's distances; each is a stored value."""
-    rows = latest_trips(spark, tables_dir).where(
+    rows = latest_trips(spark, tables_dir, *DISTANCE).where(
         in_period("pickup_ts", year) & F.col("trip_distance").isNotNull()
     )
     values = rows.agg(
@@ -51,7 +51,7 @@ def approx_distance_quantiles_year(
 
 def approx_median_duration_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median elapsed duration per pickup month."""
-    rows = latest_trips(spark, tables_dir).where(F.col("dropoff_ts").isNotNull())
+    rows = latest_trips(spark, tables_dir, *TIMES).where(F.col("dropoff_ts").isNotNull())
     return rows.groupBy(month_label("pickup_ts").alias("month")).agg(
         F.percentile_approx(elapsed_seconds("pickup_ts", "dropoff_ts"), 0.5, QUANTILE_ACCURACY)
         .cast("long").alias("median_seconds")
@@ -68,7 +68,7 @@ def approx_top_locations_year(
     total is a scalar subquery -- cheaper than a sketch pass followed by a
     verification pass, and within any stated error.
     """
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year) & has_location())
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year) & has_location())
     counts = rows.groupBy(location_cell().alias("key")).agg(F.count(F.lit(1)).alias("approx_n"))
     total = counts.agg(F.sum("approx_n")).scalar()
     return counts.where(F.col("approx_n") >= total * F.lit(min_share))

@@ -13,9 +13,24 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trips")
 
 
-def latest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per trip: the delivery with the latest ``received_at``."""
-    return latest_deliveries(trips(spark, tables_dir))
+def latest_trips(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """One record per trip: the delivery with the latest ``received_at``.
+
+    ``columns`` names the trip columns the analysis reads (all when empty);
+    only those are scanned and carried through the shuffle.
+    """
+    t = trips(spark, tables_dir)
+    if columns:
+        t = t.select("trip_id", "received_at", *[c for c in columns if c not in ("trip_id", "received_at")])
+    return latest_deliveries(t)
+
+
+# Column sets read by the analyses.
+PICKUP = ("pickup_ts",)
+TIMES = ("pickup_ts", "dropoff_ts")
+DISTANCE = ("pickup_ts", "trip_distance")
+POINT = ("pickup_ts", "pickup_lat", "pickup_lon")
+EVERYTHING_USED = ("pickup_ts", "dropoff_ts", "trip_distance", "pickup_lat", "pickup_lon")
 
 
 # DuckDB: the latest delivery per trip, as a CTE for the DuckDB statements.

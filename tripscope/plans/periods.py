@@ -19,11 +19,21 @@ from tripscope.functions.calendar import (
 from tripscope.functions.location import both_zero, has_location, location_cell
 from tripscope.operators.ranking import keep_max, with_positions
 from tripscope.operators.quantiles import exact_quantiles
-from tripscope.plans.common import CELL_SQL, HAS_LOCATION_SQL, LATEST_TRIPS_CTE, latest_trips
+from tripscope.plans.common import (
+    CELL_SQL,
+    DISTANCE,
+    EVERYTHING_USED,
+    HAS_LOCATION_SQL,
+    LATEST_TRIPS_CTE,
+    PICKUP,
+    POINT,
+    TIMES,
+    latest_trips,
+)
 
 
 def _by_month_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = latest_trips(spark, tables_dir).where(has_location())
+    rows = latest_trips(spark, tables_dir, *POINT).where(has_location())
     return rows.groupBy(month_label("pickup_ts").alias("month"), location_cell().alias("key")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -31,7 +41,7 @@ def _by_month_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _by_month_weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        latest_trips(spark, tables_dir)
+        latest_trips(spark, tables_dir, *PICKUP)
         .groupBy(month_label("pickup_ts").alias("month"), weekday_name("pickup_ts").alias("key"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -39,7 +49,7 @@ def _by_month_weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_distance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and mean distance for every pickup year with distances."""
-    rows = latest_trips(spark, tables_dir).where(F.col("trip_distance").isNotNull())
+    rows = latest_trips(spark, tables_dir, *DISTANCE).where(F.col("trip_distance").isNotNull())
     return rows.groupBy(F.year("pickup_ts").alias("pickup_year")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg(F.col("trip_distance").cast("double")).alias("mean_distance")
     )
@@ -47,7 +57,7 @@ def mean_distance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_duration_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, mean elapsed and mean clock-only duration per pickup month."""
-    rows = latest_trips(spark, tables_dir).where(F.col("dropoff_ts").isNotNull())
+    rows = latest_trips(spark, tables_dir, *TIMES).where(F.col("dropoff_ts").isNotNull())
     return rows.groupBy(month_label("pickup_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg(elapsed_seconds("pickup_ts", "dropoff_ts").cast("double")).alias("mean_elapsed"),
@@ -84,7 +94,7 @@ def busiest_weekday_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per pickup month: trips, deliveries, located and (0,0) trips,
     mean distance, mean elapsed duration and distinct cells."""
-    latest = latest_trips(spark, tables_dir)
+    latest = latest_trips(spark, tables_dir, *EVERYTHING_USED)
     month = month_label("pickup_ts").alias("month")
     located = has_location()
     summary = latest.groupBy(month).agg(
@@ -105,7 +115,7 @@ def monthly_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups and located pickups per calendar day, with the weekday."""
-    rows = latest_trips(spark, tables_dir)
+    rows = latest_trips(spark, tables_dir, *POINT)
     return rows.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(has_location(), 1)).alias("located")
     ).select("pickup_date", weekday_name("pickup_date").alias("weekday"), "n", "located")
@@ -113,7 +123,7 @@ def daily_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_pickup_profile_month(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1) -> DataFrame:
     """Pickups and mean elapsed duration per (weekday, hour of day)."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year, month))
+    rows = latest_trips(spark, tables_dir, *TIMES).where(in_period("pickup_ts", year, month))
     return rows.groupBy(weekday_name("pickup_ts").alias("weekday"), F.hour("pickup_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(elapsed_seconds("pickup_ts", "dropoff_ts").cast("double")).alias("mean_elapsed"),
@@ -121,7 +131,7 @@ def hourly_pickup_profile_month(spark: SparkSession, tables_dir: str, year: int
 
 
 def _location_counts_in(spark: SparkSession, tables_dir: str, year: int, month: int | None = None) -> DataFrame:
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year, month) & has_location())
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year, month) & has_location())
     return rows.groupBy(location_cell().alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -136,7 +146,7 @@ def frequent_locations_year(spark: SparkSession, tables_dir: str, year: int = 20
 
 def mean_distance_by_location_month(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1) -> DataFrame:
     """Trips, mean and largest distance per pickup cell in one month."""
-    rows = latest_trips(spark, tables_dir).where(
+    rows = latest_trips(spark, tables_dir, *EVERYTHING_USED).where(
         in_period("pickup_ts", year, month) & has_location() & F.col("trip_distance").isNotNull()
     )
     return rows.groupBy(location_cell().alias("key")).agg(
@@ -148,7 +158,7 @@ def mean_distance_by_location_month(spark: SparkSession, tables_dir: str, year:
 
 def mean_duration_by_weekday_month(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1) -> DataFrame:
     """Trips, mean elapsed duration and negative durations per weekday."""
-    rows = latest_trips(spark, tables_dir).where(
+    rows = latest_trips(spark, tables_dir, *TIMES).where(
         in_period("pickup_ts", year, month) & F.col("dropoff_ts").isNotNull()
     ).withColumn("_elapsed", elapsed_seconds("pickup_ts", "dropoff_ts"))
     return rows.groupBy(weekday_name("pickup_ts").alias("key")).agg(
@@ -163,7 +173,7 @@ def duration_histogram_month(
 ) -> DataFrame:
     """Elapsed durations in fixed buckets (five minutes by default); negative
     durations fall in negative buckets."""
-    rows = latest_trips(spark, tables_dir).where(
+    rows = latest_trips(spark, tables_dir, *TIMES).where(
         in_period("pickup_ts", year, month) & F.col("dropoff_ts").isNotNull()
     )
     bucket = F.floor(elapsed_seconds("pickup_ts", "dropoff_ts") / F.lit(bucket_seconds)).cast("long")
@@ -186,7 +196,7 @@ def distance_band(d):
 
 def distance_histogram_year(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
     """Trips per distance band in ``year`` and each band's share."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year))
+    rows = latest_trips(spark, tables_dir, *DISTANCE).where(in_period("pickup_ts", year))
     counts = rows.groupBy(distance_band(F.col("trip_distance")).alias("band")).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.select("band", "n", (F.col("n") / total).alias("share"))
@@ -194,7 +204,7 @@ def distance_histogram_year(spark: SparkSession, tables_dir: str, year: int = 20
 
 def median_distance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quartiles of distance per pickup month (value at place ceil(q*n))."""
-    rows = latest_trips(spark, tables_dir).where(F.col("trip_distance").isNotNull()).select(
+    rows = latest_trips(spark, tables_dir, *DISTANCE).where(F.col("trip_distance").isNotNull()).select(
         month_label("pickup_ts").alias("month"), "trip_distance"
     )
     q = exact_quantiles(rows, "trip_distance", [0.25, 0.5, 0.75], within=["month"])
@@ -205,7 +215,7 @@ def median_distance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def median_duration_month(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1) -> DataFrame:
     """Exact median elapsed duration of the month's trips (lower median)."""
-    rows = latest_trips(spark, tables_dir).where(
+    rows = latest_trips(spark, tables_dir, *TIMES).where(
         in_period("pickup_ts", year, month) & F.col("dropoff_ts").isNotNull()
     ).select(elapsed_seconds("pickup_ts", "dropoff_ts").alias("elapsed"))
     q = exact_quantiles(rows, "elapsed", [0.5])
@@ -217,7 +227,7 @@ def pickups_by_location_and_weekday_month(
 ) -> DataFrame:
     """Pickups per (cell, weekday) in one month and the weekday's share of
     the cell's month."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year, month) & has_location())
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year, month) & has_location())
     counts = rows.groupBy(location_cell().alias("key"), weekday_name("pickup_ts").alias("weekday")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -232,7 +242,7 @@ def location_change_year_over_year(
 ) -> DataFrame:
     """Pickups per cell in one month against the same cell in another month:
     both counts, their difference and ratio (null when nothing before)."""
-    rows = latest_trips(spark, tables_dir).where(has_location())
+    rows = latest_trips(spark, tables_dir, *POINT).where(has_location())
     in_before = in_period("pickup_ts", *before)
     in_after = in_period("pickup_ts", *after)
     counts = (

@@ -10,7 +10,7 @@ from tripscope.functions.calendar import in_period
 from tripscope.functions.location import has_location, location_cell
 from tripscope.operators.clustering import weighted_kmeans
 from tripscope.operators.components import connected_labels
-from tripscope.plans.common import latest_trips
+from tripscope.plans.common import POINT, latest_trips
 
 # Bounding box of the service area used for hotspot clustering (degrees).
 CITY_LAT = (40.4, 41.1)
@@ -25,7 +25,7 @@ def pickup_hotspot_clusters(
     Each distinct pickup point becomes one weighted row (a partial count per
     task), so the iterations run over distinct points, not trips.
     """
-    rows = latest_trips(spark, tables_dir).where(
+    rows = latest_trips(spark, tables_dir, *POINT).where(
         in_period("pickup_ts", year)
         & F.col("pickup_lat").between(*CITY_LAT)
         & F.col("pickup_lon").between(*CITY_LON)
@@ -57,7 +57,7 @@ def busy_cell_regions(
     busy cell proposes its nine grid positions, so no pair of cells is
     compared unless they touch.
     """
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year) & has_location())
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year) & has_location())
     counts = rows.groupBy(location_cell().alias("key")).agg(F.count(F.lit(1)).alias("n"))
     gy, gx = cell_grid(F.col("key"))
     busy = counts.where(F.col("n") >= min_count).select("key", "n", gy.alias("gy"), gx.alias("gx"))

@@ -15,7 +15,16 @@ from tripscope.functions.calendar import clock_seconds, elapsed_seconds, in_peri
 from tripscope.functions.location import has_location, location_cell
 from tripscope.operators.aggregates import count_by, labelled_mean
 from tripscope.operators.ranking import keep_max, top_k, with_positions
-from tripscope.plans.common import CELL_SQL, HAS_LOCATION_SQL, LATEST_TRIPS_CTE, latest_trips
+from tripscope.plans.common import (
+    CELL_SQL,
+    DISTANCE,
+    HAS_LOCATION_SQL,
+    LATEST_TRIPS_CTE,
+    PICKUP,
+    POINT,
+    TIMES,
+    latest_trips,
+)
 
 DURATION_MODES = ("elapsed", "clock")
 RANK_ORDERS = ("numeric", "text")
@@ -96,14 +105,14 @@ def ranked_location_counts(
 
 def mean_distance_year(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
     """Mean trip distance of trips picked up in ``year``."""
-    return mean_distance(latest_trips(spark, tables_dir), year)
+    return mean_distance(latest_trips(spark, tables_dir, *DISTANCE), year)
 
 
 def mean_duration_month(
     spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1, mode: str = "elapsed"
 ) -> DataFrame:
     """Mean duration in seconds of trips picked up in one month."""
-    return mean_duration(latest_trips(spark, tables_dir), year, month, mode)
+    return mean_duration(latest_trips(spark, tables_dir, *TIMES), year, month, mode)
 
 
 def mean_duration_month_clock(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1) -> DataFrame:
@@ -115,7 +124,7 @@ def pickups_by_location(
     spark: SparkSession, tables_dir: str, year: int = 2016, month: int | None = None, digits: int = 4
 ) -> DataFrame:
     """Pickups per location cell in the period, ranked by ascending count."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year, month))
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year, month))
     return ranked(location_counts(rows, digits))
 
 
@@ -138,7 +147,7 @@ def pickups_by_weekday(
     spark: SparkSession, tables_dir: str, year: int = 2016, month: int | None = 1, order: str = "numeric"
 ) -> DataFrame:
     """Pickups per weekday in the period, ranked by count (numeric or text)."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year, month))
+    rows = latest_trips(spark, tables_dir, *PICKUP).where(in_period("pickup_ts", year, month))
     return ranked(weekday_counts(rows), order)
 
 
@@ -156,20 +165,20 @@ def pickups_by_weekday_month_text_order(
 
 def busiest_location_month(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1) -> DataFrame:
     """The cell or cells with the most pickups in the month; ties kept."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year, month))
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year, month))
     return keep_max(location_counts(rows), "n").select("key", "n")
 
 
 def busiest_weekday_month(spark: SparkSession, tables_dir: str, year: int = 2016, month: int = 1) -> DataFrame:
     """The weekday or weekdays with the most pickups in the month; ties kept."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year, month))
+    rows = latest_trips(spark, tables_dir, *PICKUP).where(in_period("pickup_ts", year, month))
     return keep_max(weekday_counts(rows), "n").select("key", "n")
 
 
 def top_locations_year(spark: SparkSession, tables_dir: str, year: int = 2016, k: int = 10) -> DataFrame:
     """The ``k`` cells with the most pickups in ``year``; ties at the cut are
     broken by key."""
-    rows = latest_trips(spark, tables_dir).where(in_period("pickup_ts", year))
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year))
     return top_k(location_counts(rows), k, [F.col("n").desc(), F.col("key")]).select("rank", "key", "n")
 
 
