@@ -34,9 +34,10 @@ def test_counts_are_partial_before_the_shuffle(spark, sf_dir):
     assert "ReadSchema: struct<trip_id:bigint,pickup_ts:timestamp_ntz,pickup_lon:float,pickup_lat:float," in plan
 
 
-def test_dedup_limits_each_trip_before_the_shuffle(spark, sf_dir):
+def test_dedup_keeps_the_latest_per_task_before_the_shuffle(spark, sf_dir):
     plan = _plan(trip_analyses.mean_distance_year(spark, sf_dir))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "partial_max(struct(received_at" in plan
+    assert "ReadSchema: struct<trip_id:bigint,pickup_ts:timestamp_ntz,trip_distance:float,received_at:timestamp_ntz>" in plan
 
 
 BATCH_MODULES = [trip_analyses, periods, trip_rows, deliveries, raw_files, saved_reports, approximate]
