@@ -42,6 +42,14 @@ def test_running_counts_follow_the_latest_delivery(spark, scratch_dir):
     ts.running_pickups_by_location(stream, result, ck).awaitTermination()
     got = {(r.month, r.key): r.n for r in read_running_result(spark, result).collect()}
     assert got == {("2016-01", "(40.7813,-73.9688)"): 1, ("2016-01", "(40.7500,-73.9900)"): 1}
+    from tripscope.streaming.latest import read_latest_state
+
+    latest = {r.trip_id: (r.received_at, r.key) for r in read_latest_state(spark, ck).collect()}
+    assert latest == {
+        1: (dt.datetime(2016, 1, 20, 9), None),
+        2: (dt.datetime(2016, 1, 2, 10), "(40.7813,-73.9688)"),
+        3: (dt.datetime(2016, 1, 2, 10), "(40.7500,-73.9900)"),
+    }
     # A restart with nothing new changes nothing.
     ts.running_pickups_by_location(trip_record_stream(spark, landing + "/*"), result, ck).awaitTermination()
     assert {(r.month, r.key): r.n for r in read_running_result(spark, result).collect()} == got

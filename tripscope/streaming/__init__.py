@@ -7,7 +7,7 @@ partition overwrite, so a replayed batch replaces its own output instead of
 adding to it.
 """
 
-from tripscope.streaming.latest import latest_delivery_deltas
+from tripscope.streaming.latest import latest_delivery_deltas, read_latest_state
 from tripscope.streaming.running import read_running_result, run_running_aggregate
 
-__all__ = ["latest_delivery_deltas", "read_running_result", "run_running_aggregate"]
+__all__ = ["latest_delivery_deltas", "read_latest_state", "read_running_result", "run_running_aggregate"]

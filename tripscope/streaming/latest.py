@@ -73,3 +73,22 @@ def _plain(v):
     if hasattr(v, "item"):
         return v.item()
     return v
+
+
+def read_latest_state(spark, checkpoint_path: str) -> DataFrame:
+    """The latest delivery of every trip seen so far, read from the stream's
+    state store: ``(trip_id, received_at, <values>)``.
+
+    The state store is the upserted trip table of the stream -- one row per
+    trip id, replaced when a later delivery arrives -- versioned and
+    checkpointed with the query, so this read matches the last committed
+    micro-batch.
+    """
+    state = spark.read.format("statestore").load(checkpoint_path)
+    fields = [f.name for f in state.schema["value"].dataType["groupState"].dataType.fields if f.name != "_version"]
+    received = F.timestamp_add("MICROSECOND", F.col("value.groupState._version"), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return state.select(
+        F.col("key.trip_id").alias("trip_id"),
+        received.alias("received_at"),
+        *[F.col(f"value.groupState.{f}").alias(f) for f in fields],
+    )
