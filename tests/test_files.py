@@ -44,6 +44,36 @@ def test_positions_are_exact_across_many_splits(spark, scratch_dir):
     assert {r.file_name for r in got} == {"big.csv"}
 
 
+def test_positions_with_packed_files_and_small_batches(spark, scratch_dir):
+    expected = {}
+    for f in range(5):
+        # Made-up lines of varying length, some with carriage returns.
+        lines = [f"f{f}-{i}," + "x" * ((i * 7 + f) % 40) + ("\r" if i % 3 == 0 else "") for i in range(60 + f * 13)]
+        text = "\n".join(lines) + "\n"
+        _write(os.path.join(scratch_dir, "in", f"part{f}.csv"), text)
+        expected.update({(f"part{f}.csv", off): line for off, line in _expected_offsets(text)})
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = read_text_lines(spark, os.path.join(scratch_dir, "in")).collect()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert {(r.file_name, r.byte_offset): r.line for r in got} == expected
+    assert len(got) == len(expected)
+    per_file = {}
+    for r in got:
+        per_file.setdefault(r.file_name, []).append((r.byte_offset, r.line_no))
+    for rows in per_file.values():
+        rows.sort()
+        assert [n for _, n in rows] == list(range(len(rows)))
+
+
 def test_first_lines_hidden_files_and_blanks(spark, scratch_dir):
     root = os.path.join(scratch_dir, "trips")
     good = "1,2016-01-01 08:00:00,2016-01-01 08:05:00,1,2.0,-73.99,40.75,1,N,0,0"
