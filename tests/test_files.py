@@ -155,3 +155,20 @@ def test_monthly_reports_and_ranked_saved_reports(spark, scratch_dir):
         "10\tFRIDAY", "100\tSUNDAY", "9\tMONDAY"
     ]
     assert spark.read.parquet(bad).count() == 1
+
+
+def test_mean_over_files_is_the_true_mean(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "trips")
+
+    def trip(d):
+        return f"1,2016-01-01 08:00:00,2016-01-01 08:05:00,1,{d},-73.99,40.75"
+
+    _write(os.path.join(root, "a.csv"), "\n".join([HEADER, trip(1), trip(2), trip(3)]) + "\n")
+    _write(os.path.join(root, "b.csv"), "\n".join([HEADER, trip(10)]) + "\n")
+    _write(os.path.join(root, "c.csv"), HEADER + "\n")  # header only
+    out = os.path.join(scratch_dir, "mean")
+    raw_files.write_mean_distance_report(spark, root, out, 2016)
+    assert [r.value for r in spark.read.text(out).collect()] == ["Average Distance\t4.0"]
+    empty = os.path.join(scratch_dir, "empty")
+    raw_files.write_mean_distance_report(spark, root, empty, 1999)
+    assert spark.read.text(empty).count() == 0
