@@ -67,6 +67,7 @@ def test_decimal_parsing(spark):
 
 
 def test_count_line_tokens_and_counts(spark):
+    # Made-up saved report lines, clean and damaged.
     lines = ["(1,2)\t5", "  FRIDAY \t 12 ", "A\t1e3", "A\tn/a", "A\t12x", "A\t-7", "A\t99999999999999999999", "", "A"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     rows = df.select(count_line_tokens("line").alias("t")).select(

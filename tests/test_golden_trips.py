@@ -94,8 +94,8 @@ def test_no_trips_give_no_rows(golden):
 def test_implausible_reasons_on_made_up_trips(spark, scratch_dir):
     from tripscope.plans.deliveries import implausible_trips
 
+    # Made-up trips, one per reason: id, pickup, dropoff, distance, lon, lat.
     rows = [
-        # id, pickup, dropoff, distance, lon, lat
         (1, "2016-01-01 08:00:00", "2016-01-01 08:10:00", -1.0, -73.99, 40.75),
         (2, "2016-01-01 08:00:00", "2016-01-03 08:10:00", 5000.0, -73.99, 40.75),
         (3, "2016-01-01 08:00:00", "2016-01-01 08:01:00", 10.0, -73.99, 95.0),
