@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripscope.operators.ranking import range_partitions
+
 
 def exact_quantiles(
     df: DataFrame, value: str, qs: Sequence[float], within: Sequence[str] = ()
@@ -25,8 +27,7 @@ def exact_quantiles(
     Nulls in ``value`` must be filtered by the caller.  Groups with no values
     give no row.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = range_partitions(df.sparkSession)
     within = list(within)
     whole = not within
     if whole:

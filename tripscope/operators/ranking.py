@@ -13,7 +13,9 @@ A ``row_number()`` over an unpartitioned window moves every row into one task.
 
 Both uses of the tagged rows share one range exchange (Spark reuses it), so
 partition numbers agree, and an explicit partition count keeps adaptive
-execution from re-cutting the ranges.
+execution from re-cutting the ranges.  The count is the session's shuffle
+partitions, capped at the cluster's default parallelism: a count table gains
+nothing from more ranges than there are cores.
 """
 
 from __future__ import annotations
@@ -28,6 +30,12 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def range_partitions(spark) -> int:
+    """Ranges for a range shuffle of an aggregated table."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
 def with_positions(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -38,9 +46,8 @@ def with_positions(
     """Add ``name``: the 1-based place of each row inside its ``within`` group
     when rows are ordered by ``order_by``.  The order must be total (unique per
     row) for the places to be deterministic."""
-    spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = range_partitions(df.sparkSession)
     keys = _cols(list(within)) + _cols(order_by)
     tagged = (
         df.repartitionByRange(num_partitions, *keys)
