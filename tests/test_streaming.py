@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tripscope.plans.raw_files import typed_trip_rows
 from tripscope.sources import read_trip_files
