@@ -52,7 +52,11 @@ def exact_quantiles(
     cum = tagged.join(offsets, [*within, "_q_part"]).select(
         *within, value, "_q_cnt", (F.col("_q_before") + F.col("_q_local")).alias("_q_upto")
     )
-    cum = cum.join(totals, within)
+    # Over a whole table the totals are one row: broadcast it, or the constant
+    # join key would send every value to one task.  Per-group totals hold one
+    # row per group and are left to adaptive execution (broadcast when small,
+    # skewed partitions split otherwise).
+    cum = cum.join(F.broadcast(totals) if whole else totals, within)
     # The value at place p is the one whose run of places (upto - cnt, upto] holds p.
     picks = []
     for i, q in enumerate(qs):
