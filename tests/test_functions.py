@@ -75,3 +75,33 @@ def test_count_line_tokens_and_counts(spark):
     ).collect()
     assert [list(r.t) for r in rows][:2] == [["(1,2)", "5"], ["FRIDAY", "12"]]
     assert [r.n for r in rows] == [5, 12, None, None, None, -7, None, None, None]
+
+
+def _expected_cell_number(value: float, digits: int) -> str:
+    from decimal import ROUND_HALF_UP, Decimal
+
+    d = Decimal(repr(value)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP)
+    text = f"{d:.{digits}f}"
+    if value < 0 or (value == 0 and repr(value).startswith("-")):
+        if not text.startswith("-"):
+            text = "-" + text
+    return text
+
+
+def test_cell_text_matches_decimal_rounding(spark):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(29)
+    values = [float(np.float32(rnd.uniform(lo, hi))) for lo, hi in ((40, 41), (-75, -73), (-1, 1), (-200, 200))
+              for _ in range(400)]
+    # exact binary ties at the fifth decimal and tiny negative values
+    values += [k / 32 for k in range(-3200, 3200, 7)] + [-0.00001, -0.00004, -0.00005, -0.0, 0.0]
+    values = [float(np.float32(v)) for v in values]
+    df = spark.createDataFrame([(v,) for v in values], "v float")
+    for digits in (4, 2):
+        got = [r.c for r in df.select(location_cell("v", "v", digits).alias("c")).collect()]
+        for v, cell in zip(values, got):
+            num = _expected_cell_number(v, digits)
+            assert cell == f"({num},{num})", v
