@@ -172,3 +172,48 @@ def test_mean_over_files_is_the_true_mean(spark, scratch_dir):
     empty = os.path.join(scratch_dir, "empty")
     raw_files.write_mean_distance_report(spark, root, empty, 1999)
     assert spark.read.text(empty).count() == 0
+
+
+def test_ingest_writes_typed_rows_and_quarantine(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "trips")
+    good = "1,2016-01-01 08:00:00,2016-01-01 08:05:00,1,2.0,-73.99,40.75"
+    # Made-up damaged lines: bad drop-off, repeated header, short line.
+    bad_drop = "1,2016-01-01 08:00:00,2016-01-01 25:05:00,1,2.0,-73.99,40.75"
+    _write(os.path.join(root, "a.csv"), "\n".join([HEADER, good, bad_drop, HEADER, "1,2"]) + "\n")
+    table, quarantine = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "quarantine")
+    for _ in range(2):
+        raw_files.ingest_trip_files(spark, root, table, quarantine)
+    rows = spark.read.parquet(table).orderBy("byte_offset").collect()
+    assert [(r.dropoff_ts is None) for r in rows] == [False, True]
+    reasons = [r.reason for r in spark.read.parquet(quarantine).orderBy("byte_offset").collect()]
+    assert reasons == ["bad_dropoff_ts", "bad_pickup_ts", "short"]
+    with pytest.raises(ValueError):
+        raw_files.ingest_trip_files(spark, root, os.path.join(root, "table"), quarantine)
+
+
+def test_latest_trip_table_replaces_the_earlier_version(spark, small_dir, scratch_dir):
+    from tripscope.plans.deliveries import latest_trip_records, write_latest_trip_table
+
+    out = os.path.join(scratch_dir, "latest")
+    for _ in range(2):
+        write_latest_trip_table(spark, small_dir, out)
+    written = spark.read.parquet(out)
+    assert written.count() == written.select("trip_id").distinct().count() == latest_trip_records(spark, small_dir).count()
+    with pytest.raises(ValueError):
+        write_latest_trip_table(spark, small_dir, os.path.join(small_dir, "trips.parquet"))
+
+
+def test_period_means_and_monthly_location_reports(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "trips")
+    rows = [HEADER] + [
+        f"1,2016-0{1 + i % 2}-0{1 + i % 3} 08:00:00,2016-01-01 08:05:00,1,{i}.0,-73.99,40.75" for i in range(6)
+    ]
+    _write(os.path.join(root, "a.csv"), "\n".join(rows) + "\n")
+    means = os.path.join(scratch_dir, "means")
+    raw_files.write_period_means(spark, root, means)
+    got = {r.value for r in spark.read.text(os.path.join(means, "period=2016")).collect()}
+    assert got == {"Average Distance\t2.5"}
+    counts, ranked = os.path.join(scratch_dir, "loc"), os.path.join(scratch_dir, "loc_ranked")
+    raw_files.write_monthly_location_reports(spark, root, counts, ranked)
+    jan = [r.value for r in spark.read.text(os.path.join(counts, "month=2016-01")).collect()]
+    assert jan == ["(40.7500,-73.9900)\t3"]
