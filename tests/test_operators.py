@@ -91,3 +91,14 @@ def test_connected_labels_match_union_find(spark):
     edf = spark.createDataFrame(edges, "src string, dst string")
     got = {r.id: r.label for r in connected_labels(vdf, edf).collect()}
     assert got == expected
+
+
+def test_positions_without_exchange_reuse(spark):
+    data, df = _rows(spark, n=200)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.key: r.position for r in with_positions(df, ["n", "key"], num_partitions=4).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    expected = {key: i + 1 for i, (_, key, _) in enumerate(sorted(data, key=lambda r: (r[2], r[1])))}
+    assert got == expected

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripscope.operators.lineage import cut_lineage
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -55,6 +57,10 @@ def with_positions(
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_row", F.monotonically_increasing_id())
     )
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Without exchange reuse the two uses below would each run their own
+        # range shuffle; materialise the tagged rows once instead.
+        tagged = cut_lineage(tagged)
     per_part = tagged.groupBy(*within, "_pos_part").agg(
         F.count(F.lit(1)).alias("_pos_cnt"), F.min("_pos_row").alias("_pos_first")
     )
