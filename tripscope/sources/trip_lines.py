@@ -113,14 +113,7 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
             "pickup_lat": p["pickup_lat"],
         }
     )
-    reason = (
-        F.when(F.col("n_fields") < 7, F.lit("short"))
-        .when(F.col("pickup_ts").isNull(), F.lit("bad_pickup_ts"))
-        .when(F.col("dropoff_ts").isNull(), F.lit("bad_dropoff_ts"))
-        .when(F.col("trip_distance").isNull(), F.lit("bad_distance"))
-        .when(F.col("pickup_lon").isNull() | F.col("pickup_lat").isNull(), F.lit("bad_location"))
-    )
-    return out.withColumn("reason", reason).withColumn(
+    return out.withColumn("reason", _first_failure(MALFORMED_REASONS)).withColumn(
         "is_data", F.col("is_input") & ~F.col("is_first") & ~F.col("is_blank")
     )
 
@@ -164,7 +157,7 @@ def usable_rows(lines: DataFrame, needs: Sequence[str], on_malformed: str = "dro
     relevant = {"short", "bad_pickup_ts"}
     for col in needs:
         relevant.update(_NEEDS.get(col, ()))
-    bad = _first_relevant_failure(sorted(relevant, key=MALFORMED_REASONS.index))
+    bad = _first_failure(sorted(relevant, key=MALFORMED_REASONS.index))
     msg = F.concat(
         F.lit("malformed trip line "), F.col("file_name"), F.lit(" @"), F.col("byte_offset").cast("string"),
         F.lit(": "), bad,
@@ -173,7 +166,9 @@ def usable_rows(lines: DataFrame, needs: Sequence[str], on_malformed: str = "dro
     return rows.withColumns(guarded).select(*TYPED_COLUMNS)
 
 
-def _first_relevant_failure(reasons: Sequence[str]) -> Column:
+def _first_failure(reasons: Sequence[str]) -> Column:
+    """The first of ``reasons`` (in the given order) whose check fails on a
+    parsed line, or null."""
     checks = {
         "short": F.col("n_fields") < 7,
         "bad_pickup_ts": F.col("pickup_ts").isNull(),
