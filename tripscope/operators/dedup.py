@@ -22,7 +22,8 @@ def latest_deliveries(
     the struct orders by ``version`` first.  Each task first keeps the latest
     delivery it holds of every trip (partial aggregation), then one shuffle on
     ``key`` brings the candidates together; no sort of the whole table is
-    needed.  A trip has only a handful of deliveries, so no key is hot.  The
+    needed.  Even a trip id delivered a huge number of times costs one row per
+    task in the shuffle, because the partial step has already reduced it.  The
     struct carries every column of ``trips``: project the columns an analysis
     reads before calling, and the Parquet scan reads only those.
     """

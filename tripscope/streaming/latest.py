@@ -48,8 +48,16 @@ def latest_delivery_deltas(stream: DataFrame, values: dict[str, F.Column], types
     state_schema = T.StructType([T.StructField("_version", T.LongType())] + value_fields)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        newest = pdf.loc[pdf["_version"].idxmax()]
+        # Keep only the running latest row, chunk by chunk, so a trip delivered
+        # very many times never has all its rows in memory at once.
+        newest = None
+        for pdf in batches:
+            if len(pdf):
+                candidate = pdf.loc[pdf["_version"].idxmax()]
+                if newest is None or candidate["_version"] > newest["_version"]:
+                    newest = candidate
+        if newest is None:
+            return
         if state.exists:
             old = state.get
             if old[0] >= newest["_version"]:
