@@ -194,11 +194,19 @@ def test_ingest_writes_typed_rows_and_quarantine(spark, scratch_dir):
 def test_latest_trip_table_replaces_the_earlier_version(spark, small_dir, scratch_dir):
     from tripscope.plans.deliveries import latest_trip_records, write_latest_trip_table
 
+    from tripscope.plans.deliveries import read_latest_trip_table
+    from tripscope.plans.trip_analyses import location_counts, pickups_by_location_month, ranked
+
     out = os.path.join(scratch_dir, "latest")
     for _ in range(2):
         write_latest_trip_table(spark, small_dir, out)
     written = spark.read.parquet(out)
     assert written.count() == written.select("trip_id").distinct().count() == latest_trip_records(spark, small_dir).count()
+    january = read_latest_trip_table(spark, out, 2016, 1)
+    plan = january._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_year" in plan and "(pickup_month" in plan
+    from_table = sorted(map(tuple, ranked(location_counts(january)).collect()))
+    assert from_table == sorted(map(tuple, pickups_by_location_month(spark, small_dir).collect()))
     with pytest.raises(ValueError):
         write_latest_trip_table(spark, small_dir, os.path.join(small_dir, "trips.parquet"))
 
