@@ -51,15 +51,30 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def _duck_over(folder: str):
     con = duckdb.connect()
     for table in ("trips", "trip_lines", "count_lines", "events"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_dir}/{table}.parquet')")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    con = _duck_over(sf_dir)
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_set(request):
+    """A table folder and DuckDB views over it: the regular tables and the
+    small copy with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), request.param)
+    con = _duck_over(folder)
+    yield folder, con
+    con.close()
+
+
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tripscope-run-")

@@ -30,7 +30,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,func,sql_name", CASES, ids=[c[2] for c in CASES])
-def test_matches_duckdb_statement(spark, sf_dir, duck, module, func, sql_name):
+def test_matches_duckdb_statement(spark, table_set, module, func, sql_name):
+    folder, duck = table_set
     query = getattr(module, func)
     sql = getattr(module, sql_name.upper() + "_SQL")
-    assert_same_rows(query(spark, sf_dir), duck, sql)
+    assert_same_rows(query(spark, folder), duck, sql)
