@@ -102,3 +102,26 @@ def test_positions_without_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     expected = {key: i + 1 for i, (_, key, _) in enumerate(sorted(data, key=lambda r: (r[2], r[1])))}
     assert got == expected
+
+
+def test_positions_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(
+        counts=st.lists(st.integers(min_value=-3, max_value=5), min_size=0, max_size=60),
+        groups=st.integers(min_value=1, max_value=3),
+        parts=st.integers(min_value=1, max_value=9),
+    )
+    def check(counts, groups, parts):
+        data = [(f"g{i % groups}", f"k{i:03d}", n) for i, n in enumerate(counts)]
+        df = spark.createDataFrame(data, "g string, key string, n long")
+        got = {(r.g, r.key): r.position for r in with_positions(df, ["n", "key"], ["g"], num_partitions=parts).collect()}
+        expected = {}
+        for g in {d[0] for d in data}:
+            members = sorted((d for d in data if d[0] == g), key=lambda d: (d[2], d[1]))
+            expected.update({(g, d[1]): i + 1 for i, d in enumerate(members)})
+        assert got == expected
+
+    check()
