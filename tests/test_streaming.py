@@ -34,11 +34,18 @@ def test_running_counts_follow_the_latest_delivery(spark, scratch_dir):
          _trip(3, "2016-01-02 09:00:00", "2016-01-02 10:00:00"), _trip(3, "2016-01-02 09:00:00", "2016-01-02 10:00:00")],
         [_trip(1, "2016-01-01 08:00:00", "2016-01-20 09:00:00", lat=0.0, lon=0.0)],
     ]
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
-    stream = trip_record_stream(spark, landing + "/*", max_files_per_trigger=1)
+    def land(i):
+        spark.createDataFrame(batches[i], TRIP_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+
     result, ck = os.path.join(scratch_dir, "result"), os.path.join(scratch_dir, "ck")
-    ts.running_pickups_by_location(stream, result, ck).awaitTermination()
+    land(0)
+    land(1)
+    ts.running_pickups_by_location(trip_record_stream(spark, landing + "/*", 1), result, ck).awaitTermination()
+    got = {(r.month, r.key): r.n for r in read_running_result(spark, result).collect()}
+    assert got == {("2016-01", "(40.7813,-73.9688)"): 1, ("2016-01", "(40.7500,-73.9900)"): 2}
+    # Stop, let the late correction land, restart from the checkpoint.
+    land(2)
+    ts.running_pickups_by_location(trip_record_stream(spark, landing + "/*", 1), result, ck).awaitTermination()
     got = {(r.month, r.key): r.n for r in read_running_result(spark, result).collect()}
     assert got == {("2016-01", "(40.7813,-73.9688)"): 1, ("2016-01", "(40.7500,-73.9900)"): 1}
     from tripscope.streaming.latest import read_latest_state
