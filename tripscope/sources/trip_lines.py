@@ -62,7 +62,7 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
 def is_input_file(file_name: Column | str = "file_name") -> Column:
     """The file's own name does not start with ``_`` or ``.``."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    base = F.regexp_extract(c, r"([^/]*)$", 1)
+    base = F.substring_index(c, "/", -1)
     return ~(base.startswith("_") | base.startswith("."))
 
 
