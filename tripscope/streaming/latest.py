@@ -16,6 +16,7 @@ its fault-tolerant state store and checkpoints it with the query.
 from __future__ import annotations
 
 import sys
+import warnings
 from collections.abc import Iterator
 
 import pandas as pd
@@ -48,6 +49,9 @@ def latest_delivery_deltas(stream: DataFrame, values: dict[str, F.Column], types
     state_schema = T.StructType([T.StructField("_version", T.LongType())] + value_fields)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Null values (a retraction of a trip without a cell) are data here;
+        # keep pandas from warning about all-null columns when batches merge.
+        warnings.filterwarnings("ignore", message=".*empty or all-NA entries.*", category=FutureWarning)
         # Keep only the running latest row, chunk by chunk, so a trip delivered
         # very many times never has all its rows in memory at once.
         newest = None
