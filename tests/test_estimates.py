@@ -158,3 +158,16 @@ def test_forecast_and_anomaly_shapes(spark, sf_dir):
     scores = models.trip_anomaly_scores(spark, sf_dir)
     assert scores.count() == scores.select("trip_id").distinct().count()
     assert scores.where(F.col("score").isNull()).count() == 0
+
+
+def test_forecast_backtest_counts_the_real_next_day(spark, sf_dir, duck):
+    rows = models.forecast_backtest(spark, sf_dir, as_of="2016-01-20", min_count=20).collect()
+    assert rows
+    actual = dict(((k, h), n) for k, h, n in duck.execute(
+        f"WITH {LATEST_TRIPS_CTE} SELECT {CELL_SQL}, hour(pickup_ts), count(*) FROM latest "
+        f"WHERE {HAS_LOCATION_SQL} AND pickup_ts >= TIMESTAMP '2016-01-21' AND pickup_ts < TIMESTAMP '2016-01-22' "
+        "GROUP BY 1, 2"
+    ).fetchall())
+    for r in rows:
+        assert r.actual_n == actual.get((r.key, r.hour), 0)
+        assert r.forecast_error == pytest.approx(abs(r.forecast_n - r.actual_n))
