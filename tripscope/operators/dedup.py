@@ -18,8 +18,8 @@ def latest_deliveries(
     choice is unique.  With ``count_as`` the number of deliveries of the key
     (repeats included) is added under that name.
 
-    Plan: a hash aggregate per ``key`` of ``max(struct(version, ...))`` --
-    the struct orders by ``version`` first.  Each task first keeps the latest
+    Plan: an aggregate per ``key`` of ``max(struct(version, ...))`` -- the
+    struct orders by ``version`` first.  Each task first keeps the latest
     delivery it holds of every trip (partial aggregation), then one shuffle on
     ``key`` brings the candidates together; no sort of the whole table is
     needed.  Even a trip id delivered a huge number of times costs one row per
