@@ -4,6 +4,7 @@ batch path, and results independent of partitioning and session zone."""
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,17 @@ def test_year_rows_partition_the_table(spark, sf_dir):
     total = spark.read.parquet(f"{sf_dir}/trips.parquet").count()
     per_year = sum(trip_rows.trips_in_year(spark, sf_dir, year=y).count() for y in (2015, 2016, 2017))
     assert per_year == total
+
+
+def test_text_lines_are_not_shuffled(spark, scratch_dir):
+    from tripscope.sources import read_text_lines
+
+    os.makedirs(os.path.join(scratch_dir, "in"), exist_ok=True)
+    with open(os.path.join(scratch_dir, "in", "a.csv"), "w") as fh:
+        fh.write("h\nx,1\ny,2\n")
+    df = read_text_lines(spark, os.path.join(scratch_dir, "in"))
+    df.collect()
+    plan = _plan(df)
+    line_path = plan.split("BroadcastExchange")[0]
+    assert "MapInArrow" in line_path and "BroadcastHashJoin" in line_path
+    assert "Exchange hashpartitioning" not in line_path
