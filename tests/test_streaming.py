@@ -96,3 +96,30 @@ def test_late_alerts(spark, scratch_dir):
     ts.start_late_record_alerts(trip_record_stream(spark, landing), out, ck).awaitTermination()
     got = spark.read.parquet(out).collect()
     assert [(r.trip_id, r.delay_seconds) for r in got] == [(2, 2 * 86400 + 3000)]
+
+
+def test_watermarked_hours_close_and_drop_late_records(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    # Made-up arrivals, one file per batch, in this order.
+    batches = [
+        [_trip(1, "2016-01-01 08:10:00", "2016-01-01 08:30:00"), _trip(2, "2016-01-01 08:20:00", "2016-01-01 08:40:00")],
+        # 12:00 moves the watermark (6 hours allowed) to 06:00; 07:00 is still open
+        [_trip(3, "2016-01-01 12:00:00", "2016-01-01 12:20:00"), _trip(4, "2016-01-01 07:30:00", "2016-01-01 12:30:00"),
+         _trip(2, "2016-01-01 08:20:00", "2016-01-01 12:40:00")],
+        # 16:00 moves the watermark to 10:00 for the next batch
+        [_trip(5, "2016-01-01 16:00:00", "2016-01-01 16:10:00")],
+        # this batch closes and emits hour 08
+        [_trip(7, "2016-01-01 16:30:00", "2016-01-01 16:40:00")],
+        # arrives after hour 08 was emitted: dropped
+        [_trip(6, "2016-01-01 08:50:00", "2016-01-01 17:30:00")],
+    ]
+    for i, rows in enumerate(batches):
+        path = os.path.join(landing, f"b{i}")
+        spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000_000 + i, 1_000_000_000 + i))
+    out, ck = os.path.join(scratch_dir, "hours"), os.path.join(scratch_dir, "ck")
+    ts.start_watermarked_hourly_pickups(trip_record_stream(spark, landing + "/*", 1), out, ck).awaitTermination()
+    got = {r.window_start.hour: r.n for r in spark.read.parquet(out).collect()}
+    assert got[7] == 1
+    assert got[8] == 2  # trips 1 and 2; the repeat of 2 and the late trip 6 do not count
