@@ -91,11 +91,17 @@ def test_file_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
 def test_late_alerts(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     rows = [_trip(1, "2016-01-01 08:00:00", "2016-01-01 09:00:00"), _trip(2, "2016-01-01 08:00:00", "2016-01-03 09:00:00")]
-    spark.createDataFrame(rows, TRIP_SCHEMA).write.parquet(landing)
+    spark.createDataFrame(rows, TRIP_SCHEMA).write.parquet(os.path.join(landing, "b0"))
     out, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
-    ts.start_late_record_alerts(trip_record_stream(spark, landing), out, ck).awaitTermination()
+    ts.start_late_record_alerts(trip_record_stream(spark, landing + "/*"), out, ck).awaitTermination()
     got = spark.read.parquet(out).collect()
     assert [(r.trip_id, r.delay_seconds) for r in got] == [(2, 2 * 86400 + 3000)]
+    # Restart with one more late record landed: the first alert is not repeated.
+    later = [_trip(3, "2016-01-05 08:00:00", "2016-01-07 08:10:00")]
+    spark.createDataFrame(later, TRIP_SCHEMA).write.parquet(os.path.join(landing, "b1"))
+    ts.start_late_record_alerts(trip_record_stream(spark, landing + "/*"), out, ck).awaitTermination()
+    got = sorted((r.trip_id, r.delay_seconds) for r in spark.read.parquet(out).collect())
+    assert got == [(2, 2 * 86400 + 3000), (3, 2 * 86400)]
 
 
 def test_watermarked_hours_close_and_drop_late_records(spark, scratch_dir):
