@@ -3,6 +3,7 @@
     python -m tripscope list
     python -m tripscope run pickups_by_location_month /data/tables --param year=2016 --param month=1
     python -m tripscope run trip_cells /data/tables --out /data/out/trip_cells
+    python -m tripscope run mean_distance_year /data/tables --explain
 
 Without ``--out`` the first rows are shown; with it the result is written as
 Parquet, replacing the folder.
@@ -66,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--param", action="append", default=[], help="parameter as name=value")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+    run.add_argument("--explain", action="store_true", help="print the formatted plan instead of running")
     args = parser.parse_args(argv)
     found = analyses()
     if args.command == "list":
@@ -78,7 +80,9 @@ def main(argv: list[str] | None = None) -> int:
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"tripscope {args.name}").getOrCreate()
     df = found[args.name](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
