@@ -219,7 +219,9 @@ def ingest_trip_files(
     ``quarantine_path``; both replace earlier output.  The lines are parsed
     once and persisted for both writes."""
     check_outputs([input_path], [output_path, quarantine_path])
-    lines = data_lines(read_trip_files(spark, input_path)).persist()
+    cached: list[DataFrame] = []
+    lines = data_lines(read_trip_files(spark, input_path, cached)).persist()
+    cached.append(lines)
     try:
         lines.where((F.col("n_fields") >= 7) & F.col("pickup_ts").isNotNull()).select(
             "file_name", "byte_offset", "pickup_ts", "dropoff_ts", "trip_distance", "pickup_lon", "pickup_lat"
@@ -228,7 +230,8 @@ def ingest_trip_files(
             "overwrite"
         ).parquet(quarantine_path)
     finally:
-        lines.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def write_mean_distance_report(

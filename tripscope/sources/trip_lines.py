@@ -53,10 +53,11 @@ _NEEDS = {
 TYPED_COLUMNS = ("file_name", "byte_offset", "pickup_ts", "dropoff_ts", "trip_distance", "pickup_lon", "pickup_lat")
 
 
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_files(spark: SparkSession, path: str, cached: list[DataFrame] | None = None) -> DataFrame:
     """``(file_name, byte_offset, line)`` for every line of the trip files under
-    ``path``; file names are relative to ``path``."""
-    return read_text_lines(spark, path).select("file_name", "byte_offset", "line")
+    ``path``; file names are relative to ``path``.  ``cached`` receives the
+    small cached offset table, to release when the result is no longer used."""
+    return read_text_lines(spark, path, cached=cached).select("file_name", "byte_offset", "line")
 
 
 def is_input_file(file_name: Column | str = "file_name") -> Column:
