@@ -225,3 +225,22 @@ def test_period_means_and_monthly_location_reports(spark, scratch_dir):
     raw_files.write_monthly_location_reports(spark, root, counts, ranked)
     jan = [r.value for r in spark.read.text(os.path.join(counts, "month=2016-01")).collect()]
     assert jan == ["(40.7500,-73.9900)\t3"]
+
+
+def test_overlap_guard_understands_schemes():
+    with pytest.raises(ValueError):
+        check_outputs(["s3://bucket/trips"], ["s3://bucket/trips/out"])
+    with pytest.raises(ValueError):
+        check_outputs(["file:/data/in"], ["/data/in/out"])
+    check_outputs(["s3://bucket/trips"], ["s3://other/trips/out", "hdfs://nn/trips/out"])
+
+
+def test_report_kind_and_period(spark):
+    from tripscope.sources import report_kind_period
+
+    names = ["reports/run-1/pickups_by_location_2016-03", "r/pickups_by_weekday_2016", "r/pickups_by_weekday_2016-1",
+             "r/other_report", "pickups_by_location_2017-01/"]
+    df = spark.createDataFrame([(n,) for n in names], "report string")
+    kind, period = report_kind_period("report")
+    got = [(r.k, r.p) for r in df.select(kind.alias("k"), period.alias("p")).collect()]
+    assert got == [("location", "2016-03"), ("weekday", "2016"), (None, None), (None, None), ("location", "2017-01")]
