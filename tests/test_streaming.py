@@ -129,3 +129,20 @@ def test_watermarked_hours_close_and_drop_late_records(spark, scratch_dir):
     got = {r.window_start.hour: r.n for r in spark.read.parquet(out).collect()}
     assert got[7] == 1
     assert got[8] == 2  # trips 1 and 2; the repeat of 2 and the late trip 6 do not count
+
+
+def test_mean_distance_follows_corrections(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    # Made-up deliveries: trip 1's distance is corrected later, trip 2 repeats unchanged.
+    batches = [
+        [_trip(1, "2016-01-01 08:00:00", "2016-01-01 09:00:00", distance=1.0),
+         _trip(2, "2016-01-02 08:00:00", "2016-01-02 09:00:00", distance=2.0)],
+        [_trip(2, "2016-01-02 08:00:00", "2016-01-02 09:00:00", distance=2.0),
+         _trip(1, "2016-01-01 08:00:00", "2016-01-03 09:00:00", distance=4.0)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+    result, ck = os.path.join(scratch_dir, "result"), os.path.join(scratch_dir, "ck")
+    ts.running_mean_distance_by_month(trip_record_stream(spark, landing + "/*", 1), result, ck).awaitTermination()
+    [row] = ts.read_mean_distance_by_month(spark, result).collect()
+    assert (row.month, row.trips, row.mean_distance) == ("2016-01", 2, 3.0)
