@@ -125,3 +125,11 @@ def test_positions_property(spark):
         assert got == expected
 
     check()
+
+
+def test_positions_keep_a_null_group(spark):
+    df = spark.createDataFrame(
+        [(None, "a", 2), (None, "b", 1), ("x", "c", 5), ("x", "d", 5)], "g string, key string, n long"
+    )
+    got = sorted(((r.g, r.key, r.position) for r in with_positions(df, ["n", "key"], within=["g"]).collect()), key=str)
+    assert got == sorted([(None, "b", 1), (None, "a", 2), ("x", "c", 1), ("x", "d", 2)], key=str)

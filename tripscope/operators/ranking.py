@@ -71,7 +71,11 @@ def with_positions(
         "_pos_first",
         F.coalesce(F.sum("_pos_cnt").over(before), F.lit(0)).alias("_pos_before"),
     )
-    joined = tagged.join(offsets, [*within, "_pos_part"])
+    # Null-safe on the group columns, so a null group keeps its rows.
+    t, o = tagged.alias("_pos_t"), offsets.alias("_pos_o")
+    cond = [F.col(f"_pos_t.{c}").eqNullSafe(F.col(f"_pos_o.{c}")) for c in within]
+    cond.append(F.col("_pos_t._pos_part") == F.col("_pos_o._pos_part"))
+    joined = t.join(o, cond).select("_pos_t.*", "_pos_o._pos_first", "_pos_o._pos_before")
     place = (F.col("_pos_before") + F.col("_pos_row") - F.col("_pos_first") + 1).cast("int")
     return joined.withColumn(name, place).drop("_pos_part", "_pos_row", "_pos_first", "_pos_before")
 
