@@ -6,10 +6,11 @@ Every vertex starts with its own id as label.  Each round
 2. jumps: a vertex adopts the label of the vertex its label names.
 The jump halves the distance labels still have to travel, so a long chain
 of cells settles in a logarithmic number of rounds instead of one round per
-cell.  At the fixed point the label of every vertex is the smallest vertex id
-of its component.  Labels are checkpointed every round into the shared
-checkpoint folder, so the plan stays one round deep and a lost executor costs
-at most one round.
+cell.  Labels only ever decrease, so the rounds end by themselves; at the
+fixed point the label of every vertex is the smallest vertex id of its
+component.  Labels are checkpointed every round into the shared checkpoint
+folder, so the plan stays one round deep and a lost executor costs at most one
+round.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tripscope.operators.lineage import cut_lineage
 
 
-def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, label)``: label = smallest id of the vertex's component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (either
@@ -28,26 +29,21 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    labels = cut_lineage(vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("moved")).distinct())
+    while not labels.where("moved").isEmpty():
         neighbour_min = (
             both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("_nl")), "dst")
             .groupBy(F.col("src").alias("id"))
             .agg(F.min("_nl").alias("_nl"))
         )
         spread = labels.join(neighbour_min, "id", "left").select(
-            "id", F.least("label", F.coalesce("_nl", "label")).alias("label")
+            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label")
         )
-        jumped = spread.alias("a").join(
-            spread.select(F.col("id").alias("_via"), F.col("label").alias("_via_label")),
-            F.col("a.label") == F.col("_via"),
-            "left",
-        ).select("id", F.least("label", F.coalesce("_via_label", "label")).alias("label"))
-        new = cut_lineage(jumped)
-        changed = (
-            new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        via = spread.select(F.col("id").alias("_via"), F.col("label").alias("_via_label"))
+        nearest = F.least("label", F.coalesce("_via_label", "label"))
+        labels = cut_lineage(
+            spread.join(via, F.col("label") == F.col("_via"), "left").select(
+                "id", nearest.alias("label"), (nearest != F.col("_old")).alias("moved")
+            )
         )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return labels.select("id", "label")
