@@ -153,3 +153,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step_group"
     )
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The pieces of ``docs`` with their ids, ready for training."""
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=0)
