@@ -175,7 +175,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_limit: int = 50_000
     """
     anchors = _anchors(docs, length)
     met = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("covered").alias("a"), F.max("covered").alias("b"))
-    met = met.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ"))
+    met = cut_lineage(met.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")))
     members = cut_lineage(anchors.join(met, "anchor"))
     whole = [F.expr(START).alias("start"), F.expr(f"{START} + ({MORE}) + {length}").alias("end")]
 
