@@ -29,7 +29,7 @@ RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u20
 # Runs of white space, which words cut at single spaces would tear apart.
 SPACE_RUNS = ("  ", " \n", "\n ", "\n\n", "\t", "\r")
 SPACE_LETTER = chr(288)
-MAX_WORDS = 600_000
+MAX_WORDS = 1_200_000
 MAX_WORD_CHARS = 200
 
 
@@ -81,9 +81,7 @@ class TextEncoder:
         # Letters, and letters before a full stop or comma, need no pattern to find their words.
         self.lead = " " if self.pattern and self.pattern.findall(" a") == [" a"] else ""
         self.plain = self.pattern is not None and self.pattern.findall(" ab, ä.") == [self.lead + "ab", ",", self.lead + "ä", "."]
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.marks = {m: self._word(m) for m in ",."} if self.plain else {}
 
     def _fold(self, text: str) -> str:
         if self.folds:
@@ -92,8 +90,8 @@ class TextEncoder:
         return text
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word[1:].isalpha() and word[0] == " ":
-            spelled = SPACE_LETTER + word[1:]
+        if word.isascii() and word[1:].isalpha():
+            spelled = SPACE_LETTER + word[1:] if word[0] == " " else word
         else:
             spelled = word.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
@@ -105,9 +103,9 @@ class TextEncoder:
         """Ids of what follows a single space, or of a line's first word with its line end."""
         if self.plain:
             if piece.isalpha():
-                return self.words[self.lead + piece]
-            if piece[-1:] in (".", ",") and piece[:-1].isalpha():
-                return self.words[self.lead + piece[:-1]] + self.words[piece[-1]]
+                return self._word(self.lead + piece)
+            if piece[-1:] in self.marks and piece[:-1].isalpha():
+                return self.pieces[piece[:-1]] + self.marks[piece[-1]]
         return self._cut(piece if piece[:1] == "\n" else " " + piece)
 
     def _text(self, text: str) -> bytes:
