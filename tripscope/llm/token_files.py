@@ -91,7 +91,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("part_tokens"))
         .select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start"))
     )
-    return files.join(offsets, "part").select(
+    # A row of two numbers for each written partition: small enough for every task, and no ids are shuffled.
+    return files.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("part_start") + F.col("file_start")).alias("start"), "n_tokens", "ids"
     )
 
