@@ -29,7 +29,7 @@ RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u20
 # Runs of white space, which words cut at single spaces would tear apart.
 SPACE_RUNS = ("  ", " \n", "\n ", "\n\n", "\t", "\r")
 SPACE_LETTER = chr(288)
-MAX_WORDS = 1_200_000
+MAX_WORDS = 500_000
 MAX_WORD_CHARS = 200
 
 
