@@ -97,15 +97,15 @@ class Matcher:
         return math.log1p(total), 100 * total / (len(words) + 20)
 
 
-def _lexicon(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
+def _lexicon(counts: list[tuple[str, int, int]], candidates: int, toxic: int, clean: int) -> dict[str, float]:
     """Entries that are toxic far beyond chance, the shortest that say so.
 
     The chance that an entry of ``n`` documents is toxic in a share ``q`` of
-    them where ``p`` is usual is at most exp(-n KL(q, p)); so few are kept
-    that hardly one of them is there by chance.
+    them where ``p`` is usual is at most exp(-n KL(q, p)); with ``candidates``
+    to choose from, hardly one is there by chance.
     """
     usual = toxic / (toxic + clean)
-    bar = math.log(max(len(counts), 20))
+    bar = math.log(max(candidates, 20))
     found: dict[str, float] = {}
     for entry, t, c in counts:
         n, share = t + c, t / (t + c)
@@ -222,11 +222,11 @@ def learn_toxicity(
         texts = texts.dropDuplicates([f"s{i}"])
     texts = cut_lineage(texts.select("text", "toxic"))
 
-    counts = _summed(texts.mapInArrow(_counts, COUNTS))
+    counts = cut_lineage(_summed(texts.mapInArrow(_counts, COUNTS)))
     # A lexicon entry is toxic in three documents at least, and in a larger share than clean texts use it.
     rows = [tuple(r) for r in counts.where("entry = '' OR toxic >= 3 AND toxic > clean").collect()]
     toxic, clean = next(((t, c) for e, t, c in rows if not e), (0, 0))
-    weights = _lexicon([r for r in rows if r[0]], toxic, clean) if toxic and clean else {}
+    weights = _lexicon([r for r in rows if r[0]], counts.count(), toxic, clean) if toxic and clean else {}
     phrases = [*exceptions, *(_harmless(texts, weights, toxic, clean) if weights else ())]
     return ToxicityModel(weights, phrases, _curve(_scan(texts, weights, phrases, "toxic").collect(), toxic))
 
