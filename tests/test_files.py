@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscope.plans import raw_files, saved_reports
+from tripscope.sources import reports, text_files
 from tripscope.sources import check_outputs, read_count_reports, read_text_lines, read_trip_files
 from tripscope.sources.count_lines import parse_count_lines
 
@@ -244,3 +245,28 @@ def test_report_kind_and_period(spark):
     kind, period = report_kind_period("report")
     got = [(r.k, r.p) for r in df.select(kind.alias("k"), period.alias("p")).collect()]
     assert got == [("location", "2016-03"), ("weekday", "2016"), (None, None), (None, None), ("location", "2017-01")]
+
+
+@pytest.mark.parametrize(
+    "given,output,default",
+    [
+        ("/data/in/*.csv", "/data/in/a.csv", "file:///"),
+        ("/data/in", "hdfs://nn/data/in", "hdfs://nn"),
+        ("hdfs:/data/in/x", "/data/in", "hdfs://nn/"),
+        ("file:/data/{a,b}/in", "/data/a/in/out", "file:///"),
+    ],
+)
+def test_outputs_that_a_glob_or_the_default_file_system_makes_overlap(given, output, default, monkeypatch):
+    monkeypatch.setattr(reports, "default_file_system", lambda: default)
+    with pytest.raises(ValueError, match="overlaps"):
+        reports.check_outputs([given], [output])
+    reports.check_outputs([given], ["/data/out/2016", "s3://bucket/data/in"])
+
+
+def test_file_names_with_spaces_and_signs(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in dir")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "my trips+1%.csv"), "w") as f:
+        f.write("a\nb\n")
+    rows = text_files.read_text_lines(spark, folder).collect()
+    assert {(r["file_name"], r["byte_offset"], r["line"]) for r in rows} == {("my trips+1%.csv", 0, "a"), ("my trips+1%.csv", 2, "b")}

@@ -133,3 +133,9 @@ def test_positions_keep_a_null_group(spark):
     )
     got = sorted(((r.g, r.key, r.position) for r in with_positions(df, ["n", "key"], within=["g"]).collect()), key=str)
     assert got == sorted([(None, "b", 1), (None, "a", 2), ("x", "c", 1), ("x", "d", 2)], key=str)
+
+
+def test_positions_are_complete_beside_other_columns(spark):
+    rows = spark.range(400_000).selectExpr("id * 7919 % 400000 AS k", "cast(id AS string) AS extra")
+    places = with_positions(rows, ["k"])
+    assert places.where("position = k + 1").select("position").distinct().count() == 400_000

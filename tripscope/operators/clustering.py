@@ -38,7 +38,7 @@ def nearest_centre(centres: list[tuple[float, float]]) -> tuple[Column, Column]:
     return label, best
 
 
-def _seed_centres(points: DataFrame, k: int, max_steps: int, seed: int) -> list[tuple[float, float]]:
+def _seed_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
     """Centres from MLlib's weighted k-means; fewer than ``k`` distinct points
     give one centre per point."""
     few = points.orderBy("x", "y").limit(k + 1).collect()
@@ -48,26 +48,29 @@ def _seed_centres(points: DataFrame, k: int, max_steps: int, seed: int) -> list[
         points.withColumn("_w", F.col("w").cast("double"))
     )
     model = KMeans(
-        k=k, seed=seed, maxIter=max_steps, tol=0.0, weightCol="_w", featuresCol="_features"
+        k=k, seed=seed, tol=0.0, weightCol="_w", featuresCol="_features"
     ).fit(features)
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
 def weighted_kmeans(
-    points: DataFrame, k: int, max_steps: int = 200, tol: float = 1e-12, seed: int = 7
+    points: DataFrame, k: int, tol: float = 1e-18, seed: int = 7
 ) -> DataFrame:
     """Cluster weighted points; returns ``cluster, cx, cy, n, sse``.
 
     Steps until no centre moves by more than ``tol`` (squared), so every
     centre is the weighted mean of the points assigned to it and every point
-    is assigned to a nearest centre.
+    is assigned to a nearest centre.  Each step lowers the summed squared
+    distance, so the steps end.  A centre that loses all its points moves to the
+    point farthest from its own centre.
     """
     pts = points.select(F.col("x").cast("double"), F.col("y").cast("double"), F.col("w").cast("long"))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = _seed_centres(pts, k, max_steps, seed)
-        for _ in range(max_steps):
-            label, _ = nearest_centre(centres)
+        centres = _seed_centres(pts, k, seed)
+        shift = tol + 1 if centres else 0.0
+        while shift > tol:
+            label, distance = nearest_centre(centres)
             means = (
                 pts.withColumn("_c", label)
                 .groupBy("_c")
@@ -76,11 +79,12 @@ def weighted_kmeans(
                 .collect()
             )
             moved = {int(r["_c"]): (r["mx"], r["my"]) for r in means}
-            new = [moved.get(i, c) for i, c in enumerate(centres)]
+            if lost := [i for i in range(len(centres)) if i not in moved]:
+                far = pts.orderBy(distance.desc(), "x", "y").limit(len(lost)).collect()
+                moved |= {i: (r["x"], r["y"]) for i, r in zip(lost, far)}
+            new = [moved[i] for i in range(len(centres))]
             shift = max((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 for a, b in zip(new, centres))
             centres = new
-            if shift <= tol:
-                break
         label, best = nearest_centre(centres)
         stats = {
             int(r["cluster"]): (int(r["n"]), float(r["sse"]))

@@ -20,6 +20,7 @@ nothing from more ranges than there are cores.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,9 +34,14 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 
 def range_partitions(spark) -> int:
-    """Ranges for a range shuffle of an aggregated table."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    """Ranges for a range shuffle: as many as other shuffles have partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _only_keys(df: DataFrame, keys: Sequence[Column | str]) -> bool:
+    """Whether every column of ``df`` is one of ``keys`` or what one of them sorts by."""
+    names = {k if isinstance(k, str) else re.sub(r"^Column<'|'>$| (ASC|DESC).*$", "", str(k)) for k in keys}
+    return set(df.columns) <= names
 
 
 def with_positions(
@@ -57,9 +63,11 @@ def with_positions(
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_row", F.monotonically_increasing_id())
     )
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # Without exchange reuse the two uses below would each run their own
-        # range shuffle; materialise the tagged rows once instead.
+    reuse = df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "false"
+    if not reuse or not _only_keys(df, [*within, *order_by]):
+        # The two uses below must see the same ranges.  They share one range
+        # shuffle only if reuse is on and no column is pruned on one side, so
+        # otherwise the tagged rows are materialised once.
         tagged = cut_lineage(tagged)
     per_part = tagged.groupBy(*within, "_pos_part").agg(
         F.count(F.lit(1)).alias("_pos_cnt"), F.min("_pos_row").alias("_pos_first")

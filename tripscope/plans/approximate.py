@@ -90,7 +90,8 @@ def sampled_weekday_counts_month(
     The sample is drawn by trip id before repeated deliveries are collapsed,
     which is the same sample either way but shuffles only the sampled rows.
     """
-    sampled = trips(spark, tables_dir).where(in_sample(F.col("trip_id"), fraction, seed))
+    delivered = trips(spark, tables_dir).select("trip_id", "received_at", "pickup_ts")
+    sampled = delivered.where(in_sample(F.col("trip_id"), fraction, seed))
     rows = latest_deliveries(sampled).where(in_period("pickup_ts", year, month))
     return rows.groupBy(weekday_name("pickup_ts").alias("key")).agg(
         F.count(F.lit(1)).alias("sampled")

@@ -18,7 +18,7 @@ CITY_LON = (-74.3, -73.6)
 
 
 def pickup_hotspot_clusters(
-    spark: SparkSession, tables_dir: str, year: int = 2016, k: int = 8, max_steps: int = 200
+    spark: SparkSession, tables_dir: str, year: int = 2016, k: int = 8
 ) -> DataFrame:
     """``k`` pickup hotspots of ``year`` by weighted k-means on (lat, lon).
 
@@ -33,7 +33,7 @@ def pickup_hotspot_clusters(
     points = rows.groupBy(F.col("pickup_lat").alias("x"), F.col("pickup_lon").alias("y")).agg(
         F.count(F.lit(1)).alias("w")
     )
-    found = weighted_kmeans(points, k, max_steps=max_steps)
+    found = weighted_kmeans(points, k)
     return found.select(
         "cluster", F.col("cx").alias("center_lat"), F.col("cy").alias("center_lon"), "n", "sse"
     )

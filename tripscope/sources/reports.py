@@ -12,44 +12,54 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterable
+from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SCHEME = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(.*)$")
 
 
-def _normalise(path: str) -> tuple[str, str]:
+def default_file_system() -> str:
+    """The file system of paths without a scheme, as the active session has it."""
+    spark = SparkSession.getActiveSession()
+    return (spark._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else None) or "file:///"
+
+
+def _normalise(path: str, default: str) -> tuple[str, list[str]]:
+    """File system and folder names of a path; names may be glob patterns."""
+    scheme, authority, _ = _SCHEME.match(default).groups()
     m = _SCHEME.match(path)
     if m and len(m.group(1)) > 1:
-        scheme = m.group(1).lower()
-        authority = m.group(2) or ""
-        rest = m.group(3) or "/"
-        if scheme == "file":
-            scheme, authority = "", ""
-        return scheme + authority, posixpath.normpath(rest)
-    return "", posixpath.normpath(posixpath.abspath(path))
+        same = m.group(1).lower() == scheme.lower()
+        scheme, authority, path = m.group(1), m.group(2) or (authority if same else ""), m.group(3) or "/"
+    elif scheme.lower() == "file":
+        path = posixpath.abspath(path)
+    system = "file" if scheme.lower() == "file" else f"{scheme}:{authority}".lower().rstrip("/")
+    return system, [name for name in posixpath.normpath(path).split("/") if name]
+
+
+def _same_name(a: str, b: str) -> bool:
+    # A choice in braces may hold anything.
+    return a == b or "{" in a + b or fnmatchcase(a, b) or fnmatchcase(b, a)
 
 
-def _overlaps(a: str, b: str) -> bool:
-    (sa, pa), (sb, pb) = _normalise(a), _normalise(b)
-    if sa != sb:
-        return False
-    if pa == pb:
-        return True
-    return pa.startswith(pb.rstrip("/") + "/") or pb.startswith(pa.rstrip("/") + "/")
+def _overlaps(a: str, b: str, default: str) -> bool:
+    """Whether one path equals or contains the other, or could once globs are expanded."""
+    (sa, pa), (sb, pb) = _normalise(a, default), _normalise(b, default)
+    return sa == sb and all(map(_same_name, pa, pb))
 
 
 def check_outputs(inputs: Iterable[str], outputs: Iterable[str]) -> None:
     """Raise ``ValueError`` if an output overlaps an input or another output."""
-    inputs, outputs = list(inputs), list(outputs)
+    inputs, outputs, default = list(inputs), list(outputs), default_file_system()
     for out in outputs:
         for inp in inputs:
-            if _overlaps(out, inp):
+            if _overlaps(out, inp, default):
                 raise ValueError(f"output {out!r} overlaps input {inp!r}")
     for i, a in enumerate(outputs):
         for b in outputs[i + 1 :]:
-            if _overlaps(a, b):
+            if _overlaps(a, b, default):
                 raise ValueError(f"outputs {a!r} and {b!r} overlap")
 
 

@@ -2,10 +2,11 @@
 
 Each micro-batch's changes are summed per group and merged into the previous
 version of the result; the new version is written under
-``<result>/batch_id=<n>`` with dynamic partition overwrite.  A replayed batch
+``<result>/batch_id=<n>``.  A replayed batch
 (after a failure) rebuilds the same version from the same inputs, so nothing
 is counted twice, and the newest version is the current result.  Groups whose
-count returns to zero are dropped.
+count returns to zero stay in the versions, so that a version is never empty
+once a group was counted, and are left out when the result is read.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def read_running_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The newest version of a running result."""
     versions = spark.read.parquet(result_path)
     newest = versions.agg(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+    return versions.where((F.col("batch_id") == newest) & F.col("_counted")).drop("batch_id", "_counted")
 
 
 def _merge_batch(
@@ -32,17 +33,16 @@ def _merge_batch(
     try:
         versions = spark.read.parquet(result_path)
         previous = versions.where(F.col("batch_id") == versions.where(F.col("batch_id") < batch_id)
-                                  .agg(F.max("batch_id")).scalar()).drop("batch_id")
+                                  .agg(F.max("batch_id")).scalar()).drop("batch_id", "_counted")
         merged = previous.unionByName(delta).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in sums])
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         merged = delta
     (
-        merged.where(F.col(count) != 0)
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(result_path)
+        merged.withColumn("_counted", F.coalesce(F.col(count) != 0, F.lit(False)))
+        .write.mode("overwrite")
+        .parquet(f"{result_path.rstrip('/')}/batch_id={batch_id}")
     )
 
 
