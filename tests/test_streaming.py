@@ -146,3 +146,18 @@ def test_mean_distance_follows_corrections(spark, scratch_dir):
     ts.running_mean_distance_by_month(trip_record_stream(spark, landing + "/*", 1), result, ck).awaitTermination()
     [row] = ts.read_mean_distance_by_month(spark, result).collect()
     assert (row.month, row.trips, row.mean_distance) == ("2016-01", 2, 3.0)
+
+
+def test_a_batch_that_empties_every_group_leaves_no_rows(spark, scratch_dir):
+    """Signed changes made up for the test: a group is counted, taken back, and another one counted."""
+    from pyspark.sql import functions as F
+
+    from tripscope.streaming.running import _merge_batch, read_running_result
+
+    path = scratch_dir + "/result"
+    seen = []
+    for batch, changes in enumerate([[], [("a", 1)], [("a", -1)], [("b", 1)]]):
+        rows = spark.createDataFrame(changes, "key string, sign long")
+        _merge_batch(spark, rows, batch, path, ["key"], {"n": F.col("sign")}, "n")
+        seen.append([tuple(r) for r in read_running_result(spark, path).collect()])
+    assert seen == [[], [("a", 1)], [], [("b", 1)]]
