@@ -270,3 +270,46 @@ def test_file_names_with_spaces_and_signs(spark, scratch_dir):
         f.write("a\nb\n")
     rows = text_files.read_text_lines(spark, folder).collect()
     assert {(r["file_name"], r["byte_offset"], r["line"]) for r in rows} == {("my trips+1%.csv", 0, "a"), ("my trips+1%.csv", 2, "b")}
+
+
+def test_offsets_count_a_byte_order_mark(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    for name, end in (("a.csv", "\n"), ("b.csv", "")):
+        _write(os.path.join(folder, name), "\ufeffhead\nx,1\ny,2" + end)
+    for name in ("c.csv", "d.csv"):
+        _write(os.path.join(folder, name), "head\nx,1\ny,2" + ("" if name == "d.csv" else "\n"))
+    rows = read_text_lines(spark, folder).collect()
+    offsets = {n: sorted(r.byte_offset for r in rows if r.file_name == n) for n in ("a.csv", "b.csv", "c.csv", "d.csv")}
+    assert offsets == {"a.csv": [0, 8, 12], "b.csv": [0, 8, 12], "c.csv": [0, 5, 9], "d.csv": [0, 5, 9]}
+
+
+def test_one_pass_finds_first_lines_over_many_splits(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    for name in ("a.csv", "b.csv"):
+        _write(os.path.join(folder, name), "".join(f"{name},{i}\n" for i in range(500)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    try:
+        lines = text_files.scan_text_lines(spark, folder)
+        assert lines._jdf.queryExecution().sparkPlan().toString().count("FileScan text") == 1
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 1000
+    assert sorted(r.line for r in rows if r.byte_offset == 0) == ["a.csv,0", "b.csv,0"]
+
+
+def test_all_reports_in_one_run(spark, scratch_dir):
+    root, out = os.path.join(scratch_dir, "trips"), os.path.join(scratch_dir, "out")
+    trip = "1,2016-01-0{} 08:00:00,2016-01-01 08:05:00,1,{}.0,-73.99,40.75"
+    _write(os.path.join(root, "a.csv"), "\n".join([HEADER, trip.format(1, 1), trip.format(2, 4)]) + "\n")
+    for _ in range(2):
+        raw_files.write_all_reports(spark, root, out)
+
+    def read(name):
+        return [r.value for r in spark.read.text(os.path.join(out, name)).collect()]
+
+    assert read("mean_distance_year_report") == ["Average Distance\t2.5"]
+    assert read("location_count_report_year/ranked") == ["2\t(40.7500,-73.9900)"]
+    assert sorted(read("weekday_count_report_month/counts")) == ["FRIDAY\t1", "SATURDAY\t1"]
+    with pytest.raises(ValueError):
+        raw_files.write_all_reports(spark, root, os.path.join(root, "out"))

@@ -18,6 +18,7 @@ CASES = [
     (raw_files, "location_count_reports_all_months", "location_count_reports_all_months"),
     (raw_files, "weekday_count_reports_all_months", "weekday_count_reports_all_months"),
     (raw_files, "trip_line_period_means", "trip_line_period_means"),
+    (raw_files, "pickups_by_location_from_ingested", "pickups_by_location_from_ingested"),
     (raw_files, "trip_file_summary", "trip_file_summary"),
     (raw_files, "duplicate_trip_lines", "duplicate_trip_lines"),
     (saved_reports, "parse_saved_count_lines", "parse_count_lines"),
@@ -35,3 +36,29 @@ def test_matches_duckdb_statement(spark, table_set, module, func, sql_name):
     query = getattr(module, func)
     sql = getattr(module, sql_name.upper() + "_SQL")
     assert_same_rows(query(spark, folder), duck, sql)
+
+
+def test_all_reports_equal_the_single_ones(spark, table_set):
+    folder, _ = table_set
+    rows = raw_files.all_trip_reports(spark, folder).collect()
+    for name in ("location_count_report_year", "location_count_report_month", "weekday_count_report_month"):
+        alone = getattr(raw_files, name)(spark, folder).collect()
+        assert sorted((r.key, r.n, r.position) for r in rows if r.report == name) == sorted(map(tuple, alone))
+    for name in ("mean_distance_year_report", "mean_duration_month_report"):
+        alone = getattr(raw_files, name)(spark, folder).collect()
+        got = [r for r in rows if r.report == name]
+        assert [r.key for r in got] == [r.metric for r in alone]
+        assert [r.value for r in got] == pytest.approx([r.value for r in alone]) and not any(r.position for r in got)
+
+
+def test_a_report_splits_each_line_once(spark, small_dir):
+    for query in (raw_files.location_count_report_year, raw_files.mean_distance_year_report, raw_files.trip_line_period_means):
+        plan = query(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+        scans = plan.count("FileScan parquet")
+        assert plan.count("split(line") == scans
+
+
+def test_period_means_scan_the_lines_once(spark, small_dir):
+    for query in (raw_files.trip_line_period_means, raw_files.mean_distance_year_report):
+        plan = query(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan parquet") == 1

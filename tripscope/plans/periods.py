@@ -6,7 +6,7 @@ first."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import (
@@ -286,6 +286,42 @@ def next_month(label):
     return F.format_string("%04d-%02d", F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"))
 
 
+def peak_trips_under_way_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every date the greatest number of trips under way at one moment, and
+    the first moment it is reached.  A trip is under way from its pickup until
+    just before its drop-off.
+
+    Starts and ends are summed per moment, and each date begins with the trips
+    still under way at midnight.  Those come from a running sum over one row
+    per date, so that the moments of different dates are counted apart.
+    """
+    t = latest_trips(spark, tables_dir, *TIMES).where(F.col("dropoff_ts") > F.col("pickup_ts"))
+    starts_and_ends = F.inline(
+        F.array(
+            F.struct(F.col("pickup_ts").alias("ts"), F.lit(1).alias("change")),
+            F.struct(F.col("dropoff_ts").alias("ts"), F.lit(-1).alias("change")),
+        )
+    )
+    changes = t.select(starts_and_ends).groupBy("ts").agg(F.sum("change").alias("change"))
+    dates = Window.orderBy("date")
+    days = (
+        changes.groupBy(F.to_date("ts").alias("date")).agg(F.sum("change").alias("change"))
+        .withColumn("left", F.sum("change").over(dates))
+        .withColumn("next", F.lead("date").over(dates))
+    )
+    carried = days.where(F.col("left") > 0).select(
+        F.explode(F.sequence(F.date_add("date", 1), F.col("next"))).alias("date"), F.col("left").alias("change")
+    ).select(F.col("date").cast("timestamp_ntz").alias("ts"), "change")
+    moments = (
+        changes.unionByName(carried).groupBy(F.to_date("ts").alias("date"), "ts").agg(F.sum("change").alias("change"))
+        .withColumn("n", F.sum("change").over(Window.partitionBy("date").orderBy("ts")))
+    )
+    best = moments.groupBy("date").agg(F.min(F.struct((-F.col("n")).alias("minus_n"), "ts")).alias("best"))
+    return best.where(F.col("best.minus_n") < 0).select(
+        "date", (-F.col("best.minus_n")).alias("peak"), F.col("best.ts").alias("peak_from")
+    )
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _MONTH = "strftime(pickup_ts, '%Y-%m')"
@@ -466,3 +502,15 @@ FROM month_counts c
 LEFT JOIN month_counts p
   ON p.key = c.key AND strftime(strptime(p.month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m') = c.month
 """
+
+PEAK_TRIPS_UNDER_WAY_BY_DAY_SQL = f"""
+WITH {LATEST_TRIPS_CTE},
+span AS (SELECT pickup_ts AS a, dropoff_ts AS b FROM latest WHERE dropoff_ts > pickup_ts),
+moments AS (
+    SELECT a AS t FROM span
+    UNION SELECT unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, b, INTERVAL 1 DAY)) FROM span
+),
+counted AS (SELECT t, count(*) AS n FROM moments JOIN span ON a <= t AND b > t GROUP BY t)
+SELECT t::DATE AS date, n AS peak, t AS peak_from FROM counted
+QUALIFY row_number() OVER (PARTITION BY t::DATE ORDER BY n DESC, t) = 1
+"""

@@ -13,12 +13,15 @@ such line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import elapsed_seconds, in_period, month_label, weekday_name, year_label
 from tripscope.functions.location import has_location, location_cell
 from tripscope.operators.aggregates import count_by, labelled_mean
+from tripscope.operators.lineage import checkpoint_dir
 from tripscope.operators.ranking import with_positions
 from tripscope.plans.trip_analyses import rank_order, trip_duration
 from tripscope.sources.reports import check_outputs, write_count_report, write_pairs
@@ -27,6 +30,7 @@ from tripscope.sources.trip_lines import (
     classify_trip_lines,
     data_lines,
     read_trip_files,
+    scan_trip_files,
     typed_trip_rows,
     usable_rows,
 )
@@ -83,24 +87,62 @@ def monthly_weekday_counts_from_lines(lines: DataFrame, on_malformed: str = "dro
 def period_means_from_lines(lines: DataFrame) -> DataFrame:
     """Mean distance per pickup year and mean elapsed duration per pickup
     month, from one scan of the lines (``metric, period, n, value``)."""
-    rows = typed_trip_rows(lines)
-    distance = rows.where(F.col("trip_distance").isNotNull()).select(
-        F.lit("Average Distance").alias("metric"),
-        year_label("pickup_ts").alias("period"),
-        F.col("trip_distance").cast("double").alias("_v"),
-    )
-    duration = rows.where(F.col("dropoff_ts").isNotNull()).select(
-        F.lit("Average Duration").alias("metric"),
-        month_label("pickup_ts").alias("period"),
-        elapsed_seconds("pickup_ts", "dropoff_ts").cast("double").alias("_v"),
+    measures = F.inline(
+        F.array(
+            F.struct(
+                F.lit("Average Distance").alias("metric"), year_label("pickup_ts").alias("period"),
+                F.col("trip_distance").cast("double").alias("_v"),
+            ),
+            F.struct(
+                F.lit("Average Duration").alias("metric"), month_label("pickup_ts").alias("period"),
+                elapsed_seconds("pickup_ts", "dropoff_ts").cast("double").alias("_v"),
+            ),
+        )
     )
     return (
-        distance.unionByName(duration)
+        typed_trip_rows(lines).select(measures).where(F.col("_v").isNotNull())
         .groupBy("metric", "period")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("value"))
     )
 
 
+def all_reports_from_lines(lines: DataFrame) -> DataFrame:
+    """The two means and three ranked counts with their default periods, from
+    one scan of the lines: ``(report, key, n, value, position)``.
+
+    Every data line gives one entry to each report that can read the fields it
+    uses.  A mean has its label as ``key`` and no ``position``, a count no
+    ``value``.
+    """
+    year, month = in_period("pickup_ts", 2016), in_period("pickup_ts", 2016, 1)
+
+    def entry(report, applies, key, value=None):
+        value = F.lit(None) if value is None else value
+        return F.struct(
+            F.lit(report).alias("report"), F.when(applies, key).alias("key"), value.cast("double").alias("_v")
+        )
+
+    entries = F.inline(
+        F.array(
+            entry("mean_distance_year_report", year & F.col("trip_distance").isNotNull(), F.lit("Average Distance"),
+                  F.col("trip_distance")),
+            entry("mean_duration_month_report", month & F.col("dropoff_ts").isNotNull(), F.lit("Average Duration"),
+                  elapsed_seconds("pickup_ts", "dropoff_ts")),
+            entry("location_count_report_year", year & has_location(), location_cell()),
+            entry("location_count_report_month", month & has_location(), location_cell()),
+            entry("weekday_count_report_month", month, weekday_name("pickup_ts")),
+        )
+    )
+    results = (
+        typed_trip_rows(lines).select(entries).where(F.col("key").isNotNull())
+        .groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("value"))
+    )
+    place = F.when(~F.col("report").startswith("mean_"), F.col("position"))
+    return with_positions(results, ["n", "key"], within=["report"]).select(
+        "report", "key", "n", "value", place.alias("position")
+    )
+
+
 # ---------------------------------------------------------------- queries over the line table
 
 
@@ -167,6 +209,20 @@ def trip_line_period_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return period_means_from_lines(trip_lines(spark, tables_dir)).select("metric", "period", "n", "value")
 
 
+def all_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five reports at once; ``report`` is the name of the query that gives it alone."""
+    return all_reports_from_lines(trip_lines(spark, tables_dir))
+
+
+def pickups_by_location_from_ingested(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
+    """Ranked pickups per location cell, counted over the typed trip table that
+    the ingest writes; the table stays under the checkpoint folder."""
+    table = f"{checkpoint_dir(spark).rstrip('/')}/ingested-trips-{uuid.uuid4().hex}"
+    ingest_trip_lines(spark, tables_dir).write.parquet(table)
+    rows = spark.read.parquet(table).where(in_period("pickup_ts", year) & has_location())
+    return with_positions(count_by(rows, location_cell().alias("key")), ["n", "key"]).select("key", "n", "position")
+
+
 def trip_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: whether it is input, whether its first line is a trip, and
     how many of the other lines are blank, malformed or good; total bytes."""
@@ -193,18 +249,30 @@ def trip_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data line texts occurring more than once across the input files.
 
+    Lines are counted by a 256-bit hash, so their texts are not shuffled; the
+    text of a repeated line is then fetched from its first occurrence.
     Partial aggregation per task keeps a line repeated everywhere (a header
     copied into many files) from gathering its occurrences in one task.
     """
-    rows = data_lines(trip_lines(spark, tables_dir))
-    grouped = rows.groupBy("line").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("file_name").alias("files"),
-        F.min(F.struct("file_name", "byte_offset")).alias("_first"),
+    lines = trip_lines(spark, tables_dir)
+    digest = F.unhex(F.sha2("line", 256)).alias("_digest")
+    repeated = (
+        data_lines(lines).select(digest, "file_name", "byte_offset")
+        .groupBy("_digest")
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.count_distinct("file_name").alias("files"),
+            F.min(F.struct("file_name", "byte_offset")).alias("_first"),
+        )
+        .where(F.col("occurrences") >= 2)
+        .select("_digest", "occurrences", "files", "_first.file_name", "_first.byte_offset")
     )
-    return grouped.where(F.col("occurrences") >= 2).select(
+    # A line table may hold the same line of a file twice.
+    texts = lines.select("file_name", "byte_offset", digest, "line")
+    found = texts.join(repeated, ["file_name", "byte_offset", "_digest"]).dropDuplicates(["_digest"])
+    return found.select(
         "line", "occurrences", "files",
-        F.col("_first.file_name").alias("first_file"), F.col("_first.byte_offset").alias("first_offset"),
+        F.col("file_name").alias("first_file"), F.col("byte_offset").alias("first_offset"),
     )
 
 
@@ -240,7 +308,7 @@ def write_mean_distance_report(
 ) -> None:
     """``Average Distance<TAB>mean`` for the period, from the trip files."""
     check_outputs([input_path], [output_path])
-    mean = mean_distance_from_lines(read_trip_files(spark, input_path), year, month, on_malformed)
+    mean = mean_distance_from_lines(scan_trip_files(spark, input_path), year, month, on_malformed)
     write_pairs(mean, "metric", "value", output_path)
 
 
@@ -250,7 +318,7 @@ def write_mean_duration_report(
 ) -> None:
     """``Average Duration<TAB>mean`` for the period, from the trip files."""
     check_outputs([input_path], [output_path])
-    mean = mean_duration_from_lines(read_trip_files(spark, input_path), year, month, mode, on_malformed)
+    mean = mean_duration_from_lines(scan_trip_files(spark, input_path), year, month, mode, on_malformed)
     write_pairs(mean, "metric", "value", output_path)
 
 
@@ -260,7 +328,7 @@ def write_location_count_report(
 ) -> None:
     """Count table and ascending ranking of pickups per cell, from the files."""
     check_outputs([input_path], [count_path, ranked_path])
-    counts = location_counts_from_lines(read_trip_files(spark, input_path), year, month, on_malformed)
+    counts = location_counts_from_lines(scan_trip_files(spark, input_path), year, month, on_malformed)
     write_count_report(counts, count_path, ranked_path, rank_order("numeric"), inputs=[input_path])
 
 
@@ -270,7 +338,7 @@ def write_weekday_count_report(
 ) -> None:
     """Count table and ranking (numeric or text order) of pickups per weekday."""
     check_outputs([input_path], [count_path, ranked_path])
-    counts = weekday_counts_from_lines(read_trip_files(spark, input_path), year, month, on_malformed)
+    counts = weekday_counts_from_lines(scan_trip_files(spark, input_path), year, month, on_malformed)
     write_count_report(counts, count_path, ranked_path, rank_order(order), inputs=[input_path])
 
 
@@ -302,7 +370,7 @@ def write_monthly_location_reports(
 ) -> None:
     """Location count and ranked reports for every month, in one pass."""
     check_outputs([input_path], [count_root, ranked_root])
-    counts = monthly_location_counts_from_lines(read_trip_files(spark, input_path), on_malformed)
+    counts = monthly_location_counts_from_lines(scan_trip_files(spark, input_path), on_malformed)
     _write_monthly_reports(counts, count_root, ranked_root)
 
 
@@ -311,14 +379,33 @@ def write_monthly_weekday_reports(
 ) -> None:
     """Weekday count and ranked reports for every month, in one pass."""
     check_outputs([input_path], [count_root, ranked_root])
-    counts = monthly_weekday_counts_from_lines(read_trip_files(spark, input_path), on_malformed)
+    counts = monthly_weekday_counts_from_lines(scan_trip_files(spark, input_path), on_malformed)
     _write_monthly_reports(counts, count_root, ranked_root)
 
 
+def write_all_reports(spark: SparkSession, input_path: str, output_root: str) -> None:
+    """Publish the two means and three count reports from one pass over the
+    trip files: ``<output_root>/<report>`` for a mean, ``<report>/counts`` and
+    ``<report>/ranked`` for a count.  Earlier output is replaced, and the first
+    report that fails stops the job."""
+    check_outputs([input_path], [output_root])
+    results = all_reports_from_lines(scan_trip_files(spark, input_path)).persist()
+    root = output_root.rstrip("/")
+    try:
+        for report in ("mean_distance_year_report", "mean_duration_month_report"):
+            write_pairs(results.where(F.col("report") == report), "key", "value", f"{root}/{report}")
+        for report in ("location_count_report_year", "location_count_report_month", "weekday_count_report_month"):
+            counts = results.where(F.col("report") == report)
+            write_pairs(counts, "key", "n", f"{root}/{report}/counts", order_by=["key"])
+            write_pairs(counts, "n", "key", f"{root}/{report}/ranked", order_by=["position"])
+    finally:
+        results.unpersist()
+
+
 def write_period_means(spark: SparkSession, input_path: str, output_root: str) -> None:
     """``metric<TAB>value`` files, one folder per period, from one pass."""
     check_outputs([input_path], [output_root])
-    means = period_means_from_lines(read_trip_files(spark, input_path))
+    means = period_means_from_lines(scan_trip_files(spark, input_path))
     (
         means.select("period", F.concat_ws("\t", "metric", F.col("value").cast("string")).alias("value"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -478,3 +565,5 @@ SELECT line, count(*)::BIGINT AS occurrences, count(DISTINCT file_name)::BIGINT
        min({{'f': file_name, 'o': byte_offset}}).o AS first_offset
 FROM data GROUP BY line HAVING count(*) >= 2
 """
+
+PICKUPS_BY_LOCATION_FROM_INGESTED_SQL = LOCATION_COUNT_REPORT_YEAR_SQL

@@ -36,7 +36,7 @@ from tripscope.functions.parsing import (
     split_fields,
     strip_blanks,
 )
-from tripscope.sources.text_files import read_text_lines
+from tripscope.sources.text_files import read_text_lines, scan_text_lines
 
 # Reasons a data line is malformed, in the order they are checked.
 MALFORMED_REASONS = ("short", "bad_pickup_ts", "bad_dropoff_ts", "bad_distance", "bad_location")
@@ -60,6 +60,12 @@ def read_trip_files(spark: SparkSession, path: str, cached: list[DataFrame] | No
     return read_text_lines(spark, path, cached=cached).select("file_name", "byte_offset", "line")
 
 
+def scan_trip_files(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_trip_files``, but from a single pass over the text: offsets
+    tell a file's first line from the others and are close, not exact."""
+    return scan_text_lines(spark, path)
+
+
 def is_input_file(file_name: Column | str = "file_name") -> Column:
     """The file's own name does not start with ``_`` or ``.``."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
@@ -76,9 +82,13 @@ def is_blank(line: Column | str = "line") -> Column:
 _READ_FIELDS = 7
 
 
-def _parsed(line: Column) -> dict[str, Column]:
-    fields = split_fields(line, keep=_READ_FIELDS)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_fields``, the split line.  Filters cannot be pushed through the
+    generator, so the line is split once, not again in every condition."""
+    return lines.select("*", F.explode(F.array(split_fields("line", keep=_READ_FIELDS))).alias("_fields"))
 
+
+def _parsed(fields: Column) -> dict[str, Column]:
     def field(i: int) -> Column:
         return strip_blanks(F.get(fields, i))
 
@@ -100,8 +110,8 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
     ``reason`` (null when the line passes every check; computed for all
     lines, data or not).
     """
-    p = _parsed(F.col("line"))
-    out = lines.withColumns(
+    p = _parsed(F.col("_fields"))
+    out = _with_fields(lines).withColumns(
         {
             "is_input": is_input_file("file_name"),
             "is_first": F.col("byte_offset") == 0,
@@ -113,7 +123,7 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
             "pickup_lon": p["pickup_lon"],
             "pickup_lat": p["pickup_lat"],
         }
-    )
+    ).drop("_fields")
     return out.withColumn("reason", _first_failure(MALFORMED_REASONS)).withColumn(
         "is_data", F.col("is_input") & ~F.col("is_first") & ~F.col("is_blank")
     )
