@@ -3,6 +3,7 @@ answers, their stated error bounds or the laws they must obey."""
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
@@ -160,14 +161,22 @@ def test_forecast_and_anomaly_shapes(spark, sf_dir):
     assert scores.where(F.col("score").isNull()).count() == 0
 
 
-def test_forecast_backtest_counts_the_real_next_day(spark, sf_dir, duck):
-    rows = models.forecast_backtest(spark, sf_dir, as_of="2016-01-20", min_count=20).collect()
-    assert rows
+def test_forecast_beats_the_day_before(spark, table_set):
+    folder, duck = table_set
+    rows = models.demand_forecast_backtest(spark, folder).collect()
     actual = dict(((k, h), n) for k, h, n in duck.execute(
-        f"WITH {LATEST_TRIPS_CTE} SELECT {CELL_SQL}, hour(pickup_ts), count(*) FROM latest "
-        f"WHERE {HAS_LOCATION_SQL} AND pickup_ts >= TIMESTAMP '2016-01-21' AND pickup_ts < TIMESTAMP '2016-01-22' "
-        "GROUP BY 1, 2"
+        f"WITH {LATEST_TRIPS_CTE} SELECT {CELL_SQL}, date_trunc('hour', pickup_ts), count(*) FROM latest "
+        f"WHERE {HAS_LOCATION_SQL} GROUP BY 1, 2"
     ).fetchall())
     for r in rows:
-        assert r.actual_n == actual.get((r.key, r.hour), 0)
-        assert r.forecast_error == pytest.approx(abs(r.forecast_n - r.actual_n))
+        assert r.actual == actual.get((r.key, r.pickup_hour), 0)
+        assert r.baseline == actual.get((r.key, r.pickup_hour - datetime.timedelta(days=1)), 0)
+        assert r.predicted >= 0 and r.error == pytest.approx(r.predicted - r.actual)
+    busy = duck.execute(
+        f"WITH {LATEST_TRIPS_CTE} SELECT {CELL_SQL} AS key, d FROM latest, generate_series(DATE '2016-01-08', DATE '2016-01-31', INTERVAL 1 DAY) t(d) "
+        f"WHERE {HAS_LOCATION_SQL} AND pickup_ts < d AND pickup_ts >= d - INTERVAL 7 DAY GROUP BY 1, 2 HAVING count(*) >= 20"
+    ).fetchall()
+    assert len(rows) == 24 * len(busy)
+    assert {(r.key, r.pickup_hour.date()) for r in rows} == {(k, d.date()) for k, d in busy}
+    if rows:
+        assert sum(r.error**2 for r in rows) <= 0.65 * sum((r.baseline - r.actual) ** 2 for r in rows)
