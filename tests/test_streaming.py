@@ -12,6 +12,7 @@ from tripscope.sources import read_trip_files
 from tripscope.streaming import read_running_result
 from tripscope.streaming import trip_streams as ts
 from tripscope.streaming.sources import TRIP_SCHEMA, trip_record_stream
+from tripscope.streaming.trip_table import read_trip_table, start_trip_table
 
 
 def _trip(trip_id, pickup, received, lat=40.75, lon=-73.99, distance=1.0):
@@ -161,3 +162,19 @@ def test_a_batch_that_empties_every_group_leaves_no_rows(spark, scratch_dir):
         _merge_batch(spark, rows, batch, path, ["key"], {"n": F.col("sign")}, "n")
         seen.append([tuple(r) for r in read_running_result(spark, path).collect()])
     assert seen == [[], [("a", 1)], [], [("b", 1)]]
+
+
+def test_trip_table_keeps_the_latest_record_over_restarts(spark, scratch_dir):
+    landing, table, ck = (os.path.join(scratch_dir, n) for n in ("landing", "table", "ck"))
+    # Made-up deliveries: trip 1 is corrected to another month and no distance, then an old copy of it arrives.
+    old = _trip(1, "2016-01-31 08:00:00", "2016-01-31 09:00:00")
+    batches = [[old, old, _trip(2, "2016-01-01 09:00:00", "2016-01-01 10:00:00")],
+               [_trip(1, "2016-02-01 08:00:00", "2016-02-02 09:00:00", distance=None)], [old]]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, TRIP_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        for _ in range(2):  # the second start finds nothing new
+            start_trip_table(trip_record_stream(spark, landing + "/*"), table, ck).awaitTermination()
+    current = read_trip_table(spark, table)
+    assert current.columns == [*TRIP_SCHEMA.names, "deliveries"]
+    rows = {r.trip_id: (r.pickup_ts, r.trip_distance, r.deliveries) for r in current.collect()}
+    assert rows == {1: (dt.datetime(2016, 2, 1, 8), None, 4), 2: (dt.datetime(2016, 1, 1, 9), 1.0, 1)}
