@@ -108,6 +108,17 @@ def test_simhash_groups_equal_all_pairs(docs, rows, no_docs):
     assert simhash.near_duplicate_groups(no_docs).isEmpty()
 
 
+def test_one_document_of_each_group_is_kept_without_or_with_repeated_ids(spark, no_docs):
+    """Made-up texts: copies with and without an id, single ones without, and one id on two texts."""
+    rng = random.Random(6)
+    a, b, c, d, e = (words(rng, 60) for _ in range(5))
+    made = [(None, a), (7, a), (3, a), (None, b), (None, c), (None, c), (1, d), (1, e), (1, e), (2, e)]
+    docs = spark.createDataFrame([(i, t, None, 0, None) for i, t in made], DOCS)
+    kept = simhash.one_of_each_group(spark, docs, "")
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(3, a), (None, b), (None, c), (1, d), (1, e)])
+    assert kept.columns == docs.columns and simhash.one_of_each_group(spark, no_docs, "").isEmpty()
+
+
 @pytest.mark.parametrize("limit", [8, 4000])
 def test_fingerprint_links_survive_splitting_crowded_nodes(spark, limit):
     rng = random.Random(1)

@@ -162,10 +162,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int, node_limit: int = 4000)
 
 
 def near_duplicate_groups(docs: DataFrame, run: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``label`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links, its own
-    included; it is null only where no reachable row has an id.
+    ``label`` is the smallest fingerprint reachable over links, its own
+    included, and tells the groups apart.  ``component_id`` is the smallest
+    ``doc_id`` of the group; it is null only where no row of it has an id, and
+    groups share it where they share that id.
     """
     rows = cut_lineage(with_fingerprints(docs, run))
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -174,7 +176,7 @@ def near_duplicate_groups(docs: DataFrame, run: int = 3, max_bits: int = 2) -> D
     labels = connected_labels(ends.distinct(), links).select(F.col("id").alias("fingerprint"), "label")
     classes = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     firsts = classes.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return rows.join(classes.join(firsts, "label").select("fingerprint", "component_id"), "fingerprint")
+    return rows.join(classes.join(firsts, "label").select("fingerprint", "label", "component_id"), "fingerprint")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,11 +187,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id, once if it repeats."""
-    groups = near_duplicate_groups(docs)
-    chosen = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("_k"))
-    chosen = chosen.where("component_id IS NOT NULL").select(F.col("_k.doc_id").alias("_id"), F.col("_k.text_hash").alias("_hash"))
+    """One document of each near-duplicate group: the one with the smallest id, once if it repeats.
+
+    Documents without an id stand only for groups in which none has one.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    chosen = near_duplicate_groups(docs).groupBy("label").agg(F.min(order).alias("_k"))
+    chosen = chosen.select(F.col("_k.doc_id").alias("_chosen_id"), F.col("_k.text_hash").alias("_chosen_hash"))
     kept = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_id", F.col("doc_id").cast("long"))
-    kept = kept.join(chosen, ["_id", "_hash"], "left_semi")
+    same = F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_hash") == F.col("_chosen_hash"))
+    kept = kept.join(chosen, same, "left_semi")
     again = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_id", "_hash"))
     return kept.withColumn("_again", again).where("_again = 1").select(*docs.columns)
