@@ -76,6 +76,15 @@ def test_main_text_leaves_page_furniture_out():
     assert [main_text.main_text(p) for p in (None, "", "<p", "<p>cut off <b")] == ["", "", "", "cut off"]
 
 
+def test_main_text_outside_of_teaser_articles_is_found():
+    """A made-up page: its text lies between cards that announce other pages."""
+    card = '<article><h3><a href="/x">Another story</a></h3><p>Read what happened next.</p></article>'
+    text = [f"Paragraph {i} of the story, which has enough words to be told from a menu or a card." for i in range(6)]
+    body = [f"<p>{t}</p>" for t in text]
+    page = f"<body>{card}<div><h1>The story</h1>{''.join(body[:3])}</div>{card}<div>{''.join(body[3:])}</div>{card}{card}</body>"
+    assert main_text.main_text(page).split("\n") == ["The story", *text]
+
+
 def test_urls_are_judged_by_the_longest_rule_and_by_links(spark):
     """Made-up hosts: ``friend.org`` links to a blocked host."""
     link = '<a class="x" href="https://BAD.net/x">b</a>'

@@ -1,12 +1,15 @@
 """The main text of web pages by the distribution of text over their lines.
 
 Markup is stripped into blocks, one line each, and every line weighs what it
-holds of running text: nothing where it belongs to a menu, an advert or other
-page furniture, or is mostly links.  The weights are summed over windows of
-neighbouring lines.  Text begins where the sum surges and ends where it dives
-to nothing; what lies between is kept.  Pages that mark their article need no
-minimum for a surge; on others a stretch must hold some running text, and
-short lines at its ends, such as stray menu entries, go.
+holds of running text: nothing where it is mostly links or belongs to a menu,
+an advert or other page furniture.  The weights are summed
+over windows of neighbouring lines.  Text begins where the sum surges and ends
+where it dives to nothing; all lines of weight between are kept.
+Short lines at the ends that are no paragraphs, such as stray menu entries, go.
+
+An ``article`` element is read by itself and its lines weigh more, unless its
+heading is a link: then it only announces another page.  Text outside has to
+stand comparison with it.
 
 White space within a block becomes one space, blocks are joined by line ends,
 character references are decoded.  Null and empty pages give an empty text.
@@ -18,6 +21,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,22 +68,41 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
-    """``(text, weight)`` of each block in page order, and whether the page marks its article."""
-    lines: list[tuple[str, int]] = []
+@dataclass
+class Section:
+    """Lines of an outermost ``article`` element, or between two of them.
+
+    A line is ``(text, weight, firm)``; firm lines are never taken for stray
+    menu entries.  Page furniture outside articles is a line without text.
+    """
+
+    article: bool
+    announces: bool = False
+    lines: list[tuple[str, int, bool]] = field(default_factory=list)
+
+
+def page_sections(page: str) -> list[Section]:
+    """All blocks of a page in their order."""
+    sections = [Section(False)]
     text: list[str] = []
-    linked, link_depth, outside = 0, 0, 0  # characters within links; open links; lines before any article
+    links: list[str] = []  # what of the text is within links
+    in_link, heading, paragraph = False, False, False
     skipped: list[str] = []  # open elements of page furniture, outermost first
-    article, marked, heading = 0, False, False
+    article = 0
 
     def close_block() -> None:
-        nonlocal linked
-        block = " ".join(html.unescape("".join(text)).split())
-        if block:
-            weight = 0 if skipped or 2 * linked > len(block) else max(len(block), HEADING if heading else 0)
-            lines.append((block, weight if article or not marked else 0))
+        block, linked = " ".join(html.unescape("".join(text)).split()), sum(map(len, links))
         text.clear()
-        linked = 0
+        links.clear()
+        section = sections[-1]
+        if block and not skipped:
+            mostly_links = 2 * linked > len(block)
+            section.announces |= heading and mostly_links
+            weight = 0 if mostly_links else max(len(block), HEADING if heading else 0)
+            firm = section.article or paragraph
+            section.lines.append((block, weight, firm))
+        elif block and not section.article:
+            section.lines.append(("", 0, False))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -87,17 +110,21 @@ def page_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
         at = token.end()
         if piece:
             text.append(piece)
-            linked += len(piece) if link_depth else 0
+            if in_link:
+                links.append(piece)
         name = (token["name"] or "").lower()
         if not name:
             continue
         if name in BLOCKS:
             close_block()
             heading = name in HEADINGS and not token["end"]
+            paragraph = name == "p" and not token["end"]
         elif name == "br":
             text.append(" ")
+            if in_link:
+                links.append(" ")
         if name == "a":
-            link_depth = 0 if token["end"] else 1
+            in_link = not token["end"]
         if skipped:
             if name == skipped[-1] and token["end"]:
                 skipped.pop()
@@ -108,39 +135,54 @@ def page_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
             if skipped or token["end"]:
                 continue
         if token["end"]:
-            article -= name == "article" and article > 0
+            if name == "article" and article:
+                article -= 1
+                if not article:
+                    sections.append(Section(False))
         elif name not in VOID and not token["more"].endswith("/") and _is_furniture(name, token["more"], article > 0):
             skipped.append(name)
         elif name == "article":
-            if not marked:
-                marked, outside = True, len(lines)
+            if not article:
+                sections.append(Section(True))
             article += 1
     text.append(page[at:])
+    if in_link:
+        links.append(page[at:])
     close_block()
-    return [(t, 0 if i < outside else w) for i, (t, w) in enumerate(lines)], marked
-
-
-def main_text(page: str | None, window: int = 3, surge: int = 80, short: int = 25) -> str:
-    """Main text of one page: the lines between the surges and dives of windowed text length."""
-    lines, marked = page_lines(page or "")
-    weights = [w for _, w in lines]
-    sums = [sum(weights[i : i + window]) for i in range(len(weights))]
-    stretches: list[list[int]] = []
-    for i, total in enumerate(sums):
-        if total and (i == 0 or not sums[i - 1]):
-            stretches.append([])
-        if total:
-            stretches[-1].append(i)
-    if not marked:
-        most = max(sums, default=0)
-        stretches = [s for s in stretches if max(sums[i] for i in s) >= min(surge, most)]
-        for stretch in stretches:
-            for end in (0, -1):
-                while len(stretch) > 1 and (
-                    not weights[stretch[end]] or weights[stretch[end]] < short and lines[stretch[end]][0][-1] not in ".!?:;\"'”»…"
-                ):
-                    stretch.pop(end)
-    return "\n".join(lines[i][0] for s in stretches for i in s if weights[i])
+    return sections
+
+
+def main_text(page: str | None, window: int = 3, surge: int = 80, short: int = 25, bonus: int = 3, rival: float = 0.25) -> str:
+    """Main text of one page: the lines between the surges and dives of windowed text length.
+
+    Lines of an article weigh ``bonus`` times as much.  Text outside has to
+    reach the share ``rival`` of the greatest sum in such an article.
+    """
+    stretches: list[tuple[int, bool, list[tuple[str, int, bool]]]] = []  # greatest sum, with bonus or not, lines
+    for section in page_sections(page or ""):
+        favoured = section.article and not section.announces
+        weights = [w * (bonus if favoured else 1) for _, w, _ in section.lines]
+        before = 0
+        for i, line in enumerate(section.lines):
+            total = sum(weights[max(0, i - window // 2) : i + window // 2 + 1])
+            if total:
+                most, _, held = stretches.pop() if before else (0, favoured, [])
+                held.append(line)
+                stretches.append((max(most, total), favoured, held))
+            before = total
+    least = min(surge, max((most for most, _, _ in stretches), default=0))
+    outside = max(least, rival * max((most for most, favoured, _ in stretches if favoured), default=0))
+    kept: list[str] = []
+    for most, favoured, held in stretches:
+        if most < (least if favoured else outside):
+            continue
+        for end in (0, -1):
+            while len(held) > 1 and not held[end][2] and (
+                not held[end][1] or held[end][1] < short and held[end][0][-1] not in ".!?:;\"'”»…"
+            ):
+                held.pop(end)
+        kept += [text for text, weight, _ in held if weight]
+    return "\n".join(kept)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
