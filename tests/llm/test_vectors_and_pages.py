@@ -85,6 +85,17 @@ def test_main_text_outside_of_teaser_articles_is_found():
     assert main_text.main_text(page).split("\n") == ["The story", *text]
 
 
+@pytest.mark.parametrize(("element", "listed"), [("article", 8), ("main", 0), ("main", 2)])
+def test_main_text_keeps_blocks_of_links(element, listed):
+    """Made-up pages with links in their text, some of them written in character references."""
+    coded = "".join(f"&#{ord(c):05};" for c in "ten letter")
+    long = "A paragraph that has a link in it and goes on for long enough to be worth much more than the link is:"
+    sources = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(listed))
+    page = f"<{element}><h1>T</h1><p>{long} <a href=/a>{coded}</a></p><ul>{sources}</ul><p>{long}</p><p><a href=/b>Full report</a></p></{element}>"
+    want = ["T", f"{long} ten letter", *(f"Source {i}" for i in range(listed)), long, "Full report"]
+    assert main_text.main_text(page).split("\n") == want
+
+
 def test_urls_are_judged_by_the_longest_rule_and_by_links(spark):
     """Made-up hosts: ``friend.org`` links to a blocked host."""
     link = '<a class="x" href="https://BAD.net/x">b</a>'

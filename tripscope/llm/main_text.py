@@ -1,10 +1,10 @@
 """The main text of web pages by the distribution of text over their lines.
 
 Markup is stripped into blocks, one line each, and every line weighs what it
-holds of running text: nothing where it is mostly links or belongs to a menu,
-an advert or other page furniture.  The weights are summed
+holds of running text: little where it is mostly links, nothing where it
+belongs to a menu, an advert or other page furniture.  The weights are summed
 over windows of neighbouring lines.  Text begins where the sum surges and ends
-where it dives to nothing; all lines of weight between are kept.
+where it dives to nothing; all lines between are kept, save page furniture.
 Short lines at the ends that are no paragraphs, such as stray menu entries, go.
 
 An ``article`` element is read by itself and its lines weigh more, unless its
@@ -91,16 +91,16 @@ def page_sections(page: str) -> list[Section]:
     article = 0
 
     def close_block() -> None:
-        block, linked = " ".join(html.unescape("".join(text)).split()), sum(map(len, links))
+        block, linked = (" ".join(html.unescape("".join(x)).split()) for x in (text, links))
         text.clear()
         links.clear()
         section = sections[-1]
         if block and not skipped:
-            mostly_links = 2 * linked > len(block)
+            mostly_links = 2 * len(linked) > len(block)
             section.announces |= heading and mostly_links
             weight = 0 if mostly_links else max(len(block), HEADING if heading else 0)
             firm = section.article or paragraph
-            section.lines.append((block, weight, firm))
+            section.lines.append((block, max(weight, int(firm)), firm))
         elif block and not section.article:
             section.lines.append(("", 0, False))
 
@@ -181,7 +181,7 @@ def main_text(page: str | None, window: int = 3, surge: int = 80, short: int = 2
                 not held[end][1] or held[end][1] < short and held[end][0][-1] not in ".!?:;\"'”»…"
             ):
                 held.pop(end)
-        kept += [text for text, weight, _ in held if weight]
+        kept += [text for text, _, _ in held if text]
     return "\n".join(kept)
 
 
