@@ -112,3 +112,13 @@ def test_urls_are_judged_by_the_longest_rule_and_by_links(spark):
         8: ("", "", None, "allow"), 9: ("bad.net", "", None, "block"),
         10: ("bad.net", "/", "net/", "block"), 11: ("bad.net", "/a", "net/", "block"),
     }
+
+
+def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many_they_are(spark):
+    """Made-up hosts: thirty link to a blocked host alone, one links to it among many others, one links to a linking host."""
+    link = '<a href="http://{}/">x</a>'.format
+    pages = [(i, f"http://fan{i}.xyz/", link("bad.net")) for i in range(30)]
+    pages += [(30, "http://bad.net/", ""), (31, "http://list.xyz/", link("bad.net") + "".join(link(f"other{i}.xyz") for i in range(30)))]
+    pages += [(32, "http://second.xyz/", link("fan1.xyz")), (33, "http://other1.xyz/", "")]
+    judged = url_trust.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"] for r in judged if r["verdict"] == "allow"} == {31, 33}

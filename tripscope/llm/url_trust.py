@@ -4,9 +4,11 @@ Rules name a host, with all its subdomains, and the beginning of a path; the
 longest rule that fits a url decides.  Hosts most of whose pages are allowed
 by rules are trusted seeds; those with most pages blocked by rules for whole
 hosts are distrusted ones.  Trust follows links from host to host (personalised PageRank).
-Distrust goes the other way, from a blocked host to those that link to it.
-Pages that no rule fits are blocked where their host's distrust is over its
-trust, and over a threshold.
+Distrust goes the other way, from a blocked host to those that link to it: a
+host has the damped average distrust of the hosts it links to, however many
+others link there.  Pages that no rule fits are blocked where their host's distrust is over its
+trust, and over a threshold: about a sixth of a host's links have to lead to
+blocked hosts.
 
 A null url, or one without ``://``, has an empty host and path; no link
 reaches the empty host.  Null pages link to nothing.  Repeated rows are judged
@@ -53,7 +55,10 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
 
 
 def spread_over_links(hosts: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """``host``, ``rank``: personalised PageRank of ``hosts`` (``host``, ``seed``) over ``links`` (``src``, ``dst``, ``share``).
+    """``host``, ``rank``: what ``hosts`` (``host``, ``seed``) have when each passes ``share`` of its rank on over ``links`` (``src``, ``dst``, ``share``).
+
+    With shares that add up to 1 for each ``src``, this is personalised
+    PageRank; with shares that do so for each ``dst``, a damped average.
 
     Steps go on until no host's rank moves by more than ``tolerance``.
     """
@@ -72,9 +77,10 @@ def spread_over_links(hosts: DataFrame, links: DataFrame, damping: float, tolera
 
 
 def _shares(links: DataFrame, src: str, dst: str) -> DataFrame:
-    """Links from ``src`` to ``dst``; each gives an equal share of what its source has."""
-    degree = links.groupBy(src).agg(F.count("*").alias("degree"))
-    return cut_lineage(links.join(degree, src).select(F.col(src).alias("src"), F.col(dst).alias("dst"), (1 / F.col("degree")).alias("share")))
+    """Ways from ``src`` to ``dst``, each with an equal share of all links that its linking host has."""
+    degree = links.groupBy("src").agg(F.count("*").alias("degree"))
+    shared = links.join(degree, "src")
+    return cut_lineage(shared.select(F.col(src).alias("src"), F.col(dst).alias("dst"), (1 / F.col("degree")).alias("share")))
 
 
 def judge_urls(
