@@ -210,6 +210,14 @@ def test_toxicity_is_learnt_and_leaves_exceptions_alone(spark, no_docs):
     assert toxicity.score_toxicity(no_docs, empty, "doc_id").isEmpty()
 
 
+def test_toxic_words_are_learnt_where_toxic_labels_are_rare(spark):
+    """Made-up texts: ``zorg`` is in all of 40 toxic ones and in 60 of 2000 clean ones."""
+    rng = random.Random(8)
+    made = [(i, words(rng, 30) + (" zorg" if i < 100 else ""), None, 0, None) for i in range(2040)]
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(2040)], "doc_id bigint, toxic int")
+    assert toxicity.learn_toxicity(spark.createDataFrame(made, DOCS), labels).weights.keys() == {"zorg"}
+
+
 def test_crc32_of_packed_ids_is_over_their_bytes(spark):
     ids = np.array([1, 70000], "<u4").tobytes()
     assert spark.createDataFrame([(ids,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)

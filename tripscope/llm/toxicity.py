@@ -223,10 +223,12 @@ def learn_toxicity(
     texts = cut_lineage(texts.select("text", "toxic"))
 
     counts = cut_lineage(_summed(texts.mapInArrow(_counts, COUNTS)))
-    # A lexicon entry is toxic in three documents at least, and in a larger share than clean texts use it.
-    rows = [tuple(r) for r in counts.where("entry = '' OR toxic >= 3 AND toxic > clean").collect()]
-    toxic, clean = next(((t, c) for e, t, c in rows if not e), (0, 0))
-    weights = _lexicon([r for r in rows if r[0]], counts.count(), toxic, clean) if toxic and clean else {}
+    whole = counts.where("entry = ''").first()
+    toxic, clean = (whole["toxic"], whole["clean"]) if whole else (0, 0)
+    # A lexicon entry is in three toxic documents at least, and in a larger share of them than of clean ones.
+    likelier = F.col("toxic") * F.lit(clean) > F.col("clean") * F.lit(toxic)
+    rows = [tuple(r) for r in counts.where("entry != '' AND toxic >= 3").where(likelier).collect()]
+    weights = _lexicon(rows, counts.count(), toxic, clean) if toxic and clean else {}
     phrases = [*exceptions, *(_harmless(texts, weights, toxic, clean) if weights else ())]
     return ToxicityModel(weights, phrases, _curve(_scan(texts, weights, phrases, "toxic").collect(), toxic))
 
