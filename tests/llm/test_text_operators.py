@@ -91,6 +91,25 @@ def test_packing_covers_every_id_once_without_padding(docs, rows, no_docs):
     assert packing.pack_documents(no_docs, tokenizer_path(FILES[0]), end_id=0).isEmpty()
 
 
+def test_documents_are_packed_in_windows_of_their_tier():
+    rng = random.Random(9)
+    sizes = [*(rng.randint(513, 1024) for _ in range(40)), *(rng.randint(200, 256) for _ in range(200)), *(rng.randint(1, 128) for _ in range(400)), 2500]
+    packer, sequences = packing.Packer(1024), []
+    for number, size in enumerate(sizes):
+        sequences += packer.add(number, size)
+    sequences += packer.sequences(last=False)
+    assert sum(p[0] for p in packer.pool) < 1024
+    lengths = Counter(sum(p[0] for p in s) for s in sequences)
+    assert lengths.keys() == {1024, 256, 128} and min(lengths.values()) >= 40
+    groups = packing.step_groups(sequences, 32)
+    for length, n in lengths.items():
+        held = Counter(g for g, s in zip(groups, sequences) if sum(p[0] for p in s) == length)
+        assert all(abs(held[g] - n / (max(groups) + 1)) <= 2 for g in set(groups))
+    sequences += packer.sequences(last=True)
+    covered = Counter((number, at) for s in sequences for length, number, start in s for at in range(start, start + length))
+    assert covered == Counter((number, at) for number, size in enumerate(sizes) for at in range(size))
+
+
 def plain_fingerprint(text: str | None) -> int:
     found = (text or "").encode().lower().split()
     runs = [b" ".join(found[i : i + 3]) for i in range(len(found) - 2)] or [b" ".join(found)] * bool(found)

@@ -1,14 +1,16 @@
 """Packing documents into training sequences of several lengths.
 
 Documents are cut into whole windows where they fill some; what is left over
-goes to a tier by its length.  The longest leftovers open the long windows,
-and the gaps behind them are filled from the shorter tiers, best fit first; a
-leftover is cut where none fits, so that long windows are always full.  What
-cannot fill a window at the end of a task goes to shorter windows whose
-lengths are powers of two.  No sequence has padding.
+goes to a tier by its length.  Each tier has windows of its own, half as long
+as those of the next.  Its longest leftovers open them, and the gaps behind
+are filled from the same and the shorter tiers, best fit first; a leftover is
+cut where none fits, so that windows are always full.  What cannot fill a
+window of its tier at the end of a task goes to shorter ones whose lengths are
+powers of two.  No sequence has padding.
 
-Sequences of about equal work are dealt to step groups: within a group of
-windows, those with long pieces (whose attention costs most) are spread.
+Sequences of about equal work are dealt to step groups: each group gets its
+share of every tier, and within a tier those with long pieces (whose attention
+costs most) are spread.
 
 Each task packs the documents it reads, so nothing is shuffled.  Null and
 empty texts hold the end id alone; rows that repeat are packed each.
@@ -32,27 +34,27 @@ SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, window bigint, step_group bigint"
 )
+TIERS = 4  # of 1024, 512, 256 and 128 tokens, where windows have 1024
 NAMES = [c.split()[0] for c in SCHEMA.split(", ")]
 
 
 class Packer:
     """Packs pieces ``(length, number, start)`` of numbered documents.
 
-    Leftovers wait in ``pool``, sorted by length; the tiers are its stretches
-    between powers of two.
+    Leftovers wait in ``pool``, sorted by length.  ``tiers`` are the lengths of
+    windows, longest first; a leftover belongs to the shortest that holds it.
     """
 
     def __init__(self, window: int):
         self.window = window
+        self.tiers = [window >> i for i in range(TIERS) if window >> i]
         self.pool: list[tuple[int, int, int]] = []
-        self.waiting = 0
 
     def add(self, number: int, tokens: int) -> list[list[tuple[int, int, int]]]:
         """Sequences that the document fills alone; the rest of it waits."""
         full = tokens - tokens % self.window
         if tokens > full:
             insort(self.pool, (tokens - full, number, full))
-            self.waiting += tokens - full
         return [[(self.window, number, at)] for at in range(0, full, self.window)]
 
     def _fill(self, window: int) -> list[tuple[int, int, int]]:
@@ -68,21 +70,25 @@ class Packer:
                 insort(self.pool, (length - gap, number, start + gap))
             pieces.append(piece)
             gap -= piece[0]
-        self.waiting -= window
         return pieces
 
     def sequences(self, last: bool) -> Iterator[list[tuple[int, int, int]]]:
-        """All full long windows the pool gives; at the end also the shorter ones."""
-        while self.waiting >= self.window:
-            yield self._fill(self.window)
-        while last and self.waiting:
-            yield self._fill(1 << (self.waiting.bit_length() - 1))
+        """All full windows that the tiers give, longest first; at the end also shorter ones."""
+        waiting = sum(p[0] for p in self.pool)
+        for window, below in zip(self.tiers, [*self.tiers[1:], 0]):
+            while waiting >= window >= self.pool[-1][0] > below:
+                yield self._fill(window)
+                waiting -= window
+        while last and waiting:
+            window = 1 << (waiting.bit_length() - 1)
+            yield self._fill(window)
+            waiting -= window
 
 
 def step_groups(sequences: list[list[tuple[int, int, int]]], size: int) -> list[int]:
-    """A group for each sequence, ``size`` to a group or fewer, with about equal attention cost."""
+    """A group for each sequence, ``size`` to a group or fewer, with about equal shares of all lengths and equal attention cost."""
     groups = -(-len(sequences) // size)
-    order = sorted(range(len(sequences)), key=lambda i: -sum(p[0] ** 2 for p in sequences[i]))
+    order = sorted(range(len(sequences)), key=lambda i: (-sum(p[0] for p in sequences[i]), -sum(p[0] ** 2 for p in sequences[i])))
     out = [0] * len(sequences)
     for rank, i in enumerate(order):
         turn, at = divmod(rank, groups)
@@ -98,7 +104,7 @@ def pack_documents(
     One row per piece: ``start`` is its place in the document's ids (which end
     in ``end_id``), ``ids`` its ids as little-endian unsigned 32-bit integers,
     ``offset`` its place in the sequence and ``window`` the sequence's length:
-    ``window`` tokens, or a smaller power of two.  A task packs
+    ``window`` tokens, or the smaller power of two of its tier.  A task packs
     ``group_documents`` at a time.
     """
     if window & (window - 1):
