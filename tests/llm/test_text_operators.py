@@ -207,6 +207,18 @@ def test_mix_reaches_its_targets(spark, no_docs):
     assert mixing.mix_sources(no_docs).isEmpty()
 
 
+def test_documents_with_larger_odds_are_taken_more_often(spark):
+    """Made-up texts of one source, of which half has to be taken twice: 300 short ones and 300 long ones."""
+    rng = random.Random(10)
+    docs = spark.createDataFrame([(i, words(rng, 5 if i < 300 else 200), "a", 0, "x") for i in range(600)], DOCS)
+    times = Counter(r["doc_id"] for r in mixing.repeated_to_weights(spark, docs, "").collect())
+    assert len(times) == 600 and sum(times[i] == 2 for i in range(300)) < 0.8 * sum(times[i] == 2 for i in range(300, 600))
+    odds = F.when(F.col("doc_id") % 2 == 0, 9.0).otherwise(1.0)
+    copies = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs.where("doc_id >= 300"), inclusion_odds=odds).collect()}
+    even, odd = (sum(copies[i] == 2 for i in range(300 + first, 600, 2)) for first in (0, 1))
+    assert 95 <= even <= 130 and 20 <= odd <= 55  # 3/4 and 1/4 of 150 are expected
+
+
 def test_toxicity_is_learnt_and_leaves_exceptions_alone(spark, no_docs):
     """Made-up insults (``zorg`` and its endings); ``zorgfish`` is harmless."""
     rng = random.Random(3)

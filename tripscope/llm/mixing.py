@@ -110,13 +110,18 @@ def mix_sources(
     )
 
 
+def size_odds() -> Column:
+    """Inclusion odds that grow slowly with a text's length, so that the mix repeats long texts rather than scraps."""
+    return F.log2(2 + F.coalesce(F.length("text"), F.lit(0)))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of every document, in words."""
-    mixed = mix_sources(read_table(spark, tables_dir, "documents"))
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"), inclusion_odds=size_odds())
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def repeated_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix itself: each document as many times as the mix takes it."""
-    mixed = mix_sources(docs)
+    mixed = mix_sources(docs, inclusion_odds=size_odds())
     return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*docs.columns)
