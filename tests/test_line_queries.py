@@ -62,3 +62,32 @@ def test_period_means_scan_the_lines_once(spark, small_dir):
     for query in (raw_files.trip_line_period_means, raw_files.mean_distance_year_report):
         plan = query(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
         assert plan.count("FileScan parquet") == 1
+
+
+# Made up for the test: lines of 2, 4, 5, 6 and 7 fields, all readable as far as they go.
+SHORT_LINES = [
+    "1,2016-01-01 08:00:00",
+    "1,2016-01-01 08:00:00,2016-01-01 08:10:00,1",
+    "1,2016-01-01 08:00:00,2016-01-01 08:10:00,1,2.0",
+    "1,2016-01-01 08:00:00,2016-01-01 08:10:00,1,4.0,-73.99",
+    "1,2016-01-01 08:00:00,2016-01-01 08:20:00,1,9.0,-73.99,40.75",
+]
+
+
+def test_every_report_asks_for_the_fields_it_reads(spark):
+    rows = [("a.csv", 100 * i, line) for i, line in enumerate(["header", *SHORT_LINES])]
+    lines = spark.createDataFrame(rows, "file_name string, byte_offset long, line string")
+    for on_malformed in ("drop", "fail"):
+        [weekday] = raw_files.weekday_counts_from_lines(lines, on_malformed=on_malformed).collect()
+        assert (weekday.key, weekday.n) == ("FRIDAY", 5)
+    assert raw_files.mean_distance_from_lines(lines).first().value == 5.0
+    assert raw_files.mean_distance_from_lines(lines.where("byte_offset >= 300"), on_malformed="fail").first().value == 5.0
+    with pytest.raises(Exception, match="short"):
+        raw_files.mean_distance_from_lines(lines, on_malformed="fail").collect()
+    assert raw_files.mean_duration_from_lines(lines).first().value == 1200.0
+    assert raw_files.location_counts_from_lines(lines).first().n == 1
+    assert raw_files.monthly_weekday_counts_from_lines(lines).first().n == 1
+    together = {r.report: (r.n, r.value) for r in raw_files.all_reports_from_lines(lines).collect()}
+    assert together["weekday_count_report_month"] == (5, None)
+    assert together["mean_distance_year_report"] == (3, 5.0)
+    assert together["mean_duration_month_report"] == (1, 1200.0)

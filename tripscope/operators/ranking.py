@@ -12,15 +12,14 @@ A ``row_number()`` over an unpartitioned window moves every row into one task.
 4. join the offsets back: place = offset + index inside the partition + 1.
 
 Both uses of the tagged rows share one range exchange (Spark reuses it), so
-partition numbers agree, and an explicit partition count keeps adaptive
-execution from re-cutting the ranges.  The count is the session's shuffle
-partitions, capped at the cluster's default parallelism: a count table gains
-nothing from more ranges than there are cores.
+partition numbers agree.  For that neither use may drop a column: every column
+is a sort key, those not asked for last, where a total order never looks at
+them.  An explicit partition count, the session's shuffle partitions, keeps
+adaptive execution from re-cutting the ranges.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,10 +37,10 @@ def range_partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _only_keys(df: DataFrame, keys: Sequence[Column | str]) -> bool:
-    """Whether every column of ``df`` is one of ``keys`` or what one of them sorts by."""
-    names = {k if isinstance(k, str) else re.sub(r"^Column<'|'>$| (ASC|DESC).*$", "", str(k)) for k in keys}
-    return set(df.columns) <= names
+def _sortable(df: DataFrame, column: str) -> bool:
+    """Whether Spark can order the column's values (it cannot order maps and variants)."""
+    kind = df.schema[column].dataType.simpleString()
+    return not any(word in kind for word in ("map<", "variant", "interval"))
 
 
 def with_positions(
@@ -53,10 +52,13 @@ def with_positions(
 ) -> DataFrame:
     """Add ``name``: the 1-based place of each row inside its ``within`` group
     when rows are ordered by ``order_by``.  The order must be total (unique per
-    row) for the places to be deterministic."""
+    row) for the places to be deterministic.  Pass only the columns you need:
+    all of them go through the range shuffle."""
     if num_partitions is None:
         num_partitions = range_partitions(df.sparkSession)
-    keys = _cols(list(within)) + _cols(order_by)
+    named = {c for c in [*within, *order_by] if isinstance(c, str)}
+    others = [c for c in df.columns if c not in named]
+    keys = _cols([*within, *order_by, *(f"`{c}`" for c in others if _sortable(df, c))])
     tagged = (
         df.repartitionByRange(num_partitions, *keys)
         .sortWithinPartitions(*keys)
@@ -64,10 +66,9 @@ def with_positions(
         .withColumn("_pos_row", F.monotonically_increasing_id())
     )
     reuse = df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "false"
-    if not reuse or not _only_keys(df, [*within, *order_by]):
-        # The two uses below must see the same ranges.  They share one range
-        # shuffle only if reuse is on and no column is pruned on one side, so
-        # otherwise the tagged rows are materialised once.
+    if not reuse or not all(_sortable(df, c) for c in others):
+        # The two uses below must see the same ranges.  Where they cannot share
+        # one range shuffle, the tagged rows are materialised once.
         tagged = cut_lineage(tagged)
     per_part = tagged.groupBy(*within, "_pos_part").agg(
         F.count(F.lit(1)).alias("_pos_cnt"), F.min("_pos_row").alias("_pos_first")

@@ -41,13 +41,18 @@ def trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_lines")
 
 
+# Fields a line needs for reports that read only its first ones: up to the distance, up to the pickup time.
+DISTANCE_FIELDS = 5
+PICKUP_FIELDS = 2
+
 # ---------------------------------------------------------------- DataFrame level
 
 
 def mean_distance_from_lines(
     lines: DataFrame, year: int = 2016, month: int | None = None, on_malformed: str = "drop"
 ) -> DataFrame:
-    rows = usable_rows(lines, ["trip_distance"], on_malformed).where(in_period("pickup_ts", year, month))
+    rows = usable_rows(lines, ["trip_distance"], on_malformed, DISTANCE_FIELDS)
+    rows = rows.where(in_period("pickup_ts", year, month))
     return labelled_mean(rows, "trip_distance", "Average Distance")
 
 
@@ -70,7 +75,7 @@ def location_counts_from_lines(
 def weekday_counts_from_lines(
     lines: DataFrame, year: int = 2016, month: int | None = 1, on_malformed: str = "drop"
 ) -> DataFrame:
-    rows = usable_rows(lines, [], on_malformed).where(in_period("pickup_ts", year, month))
+    rows = usable_rows(lines, [], on_malformed, PICKUP_FIELDS).where(in_period("pickup_ts", year, month))
     return count_by(rows, weekday_name("pickup_ts").alias("key"))
 
 
@@ -111,10 +116,11 @@ def all_reports_from_lines(lines: DataFrame) -> DataFrame:
     one scan of the lines: ``(report, key, n, value, position)``.
 
     Every data line gives one entry to each report that can read the fields it
-    uses.  A mean has its label as ``key`` and no ``position``, a count no
+    uses, and that finds as many fields as it asks for alone.  A mean has its label as ``key`` and no ``position``, a count no
     ``value``.
     """
     year, month = in_period("pickup_ts", 2016), in_period("pickup_ts", 2016, 1)
+    whole = F.col("n_fields") >= 7
 
     def entry(report, applies, key, value=None):
         value = F.lit(None) if value is None else value
@@ -126,7 +132,7 @@ def all_reports_from_lines(lines: DataFrame) -> DataFrame:
         F.array(
             entry("mean_distance_year_report", year & F.col("trip_distance").isNotNull(), F.lit("Average Distance"),
                   F.col("trip_distance")),
-            entry("mean_duration_month_report", month & F.col("dropoff_ts").isNotNull(), F.lit("Average Duration"),
+            entry("mean_duration_month_report", month & whole & F.col("dropoff_ts").isNotNull(), F.lit("Average Duration"),
                   elapsed_seconds("pickup_ts", "dropoff_ts")),
             entry("location_count_report_year", year & has_location(), location_cell()),
             entry("location_count_report_month", month & has_location(), location_cell()),
@@ -134,7 +140,7 @@ def all_reports_from_lines(lines: DataFrame) -> DataFrame:
         )
     )
     results = (
-        typed_trip_rows(lines).select(entries).where(F.col("key").isNotNull())
+        data_lines(lines).where(F.col("pickup_ts").isNotNull()).select(entries).where(F.col("key").isNotNull())
         .groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("value"))
     )
     place = F.when(~F.col("report").startswith("mean_"), F.col("position"))
@@ -440,7 +446,8 @@ parsed AS (
                 THEN try_cast(trim(f[7], {_BLANKS}) AS FLOAT) END AS pickup_lat
     FROM data
 ),
-typed AS (SELECT * FROM parsed WHERE n_fields >= 7 AND pickup_ts IS NOT NULL)"""
+readable AS (SELECT * FROM parsed WHERE pickup_ts IS NOT NULL),
+typed AS (SELECT * FROM readable WHERE n_fields >= 7)"""
 
 _CELL = "printf('(%.4f,%.4f)', round(pickup_lat::DOUBLE, 4), round(pickup_lon::DOUBLE, 4))"
 _LOCATED = "pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL AND NOT (pickup_lat = 0 AND pickup_lon = 0)"
@@ -467,7 +474,7 @@ WHERE n_fields < 7 OR pickup_ts IS NULL OR dropoff_ts IS NULL OR trip_distance I
 MEAN_DISTANCE_YEAR_REPORT_SQL = f"""
 WITH {PARSED_LINES_CTE}
 SELECT 'Average Distance' AS metric, avg(trip_distance::DOUBLE) AS value
-FROM typed WHERE {_Y2016} AND trip_distance IS NOT NULL GROUP BY 1
+FROM readable WHERE {_Y2016} AND trip_distance IS NOT NULL GROUP BY 1
 """
 
 MEAN_DURATION_MONTH_REPORT_SQL = f"""
@@ -490,7 +497,7 @@ LOCATION_COUNT_REPORT_MONTH_SQL = _line_location_rank_sql(_JAN)
 
 WEEKDAY_COUNT_REPORT_MONTH_SQL = f"""
 WITH {PARSED_LINES_CTE},
-counts AS (SELECT upper(dayname(pickup_ts)) AS key, count(*)::BIGINT AS n FROM typed WHERE {_JAN} GROUP BY 1)
+counts AS (SELECT upper(dayname(pickup_ts)) AS key, count(*)::BIGINT AS n FROM readable WHERE {_JAN} GROUP BY 1)
 SELECT key, n, (row_number() OVER (ORDER BY n, key))::INTEGER AS position FROM counts
 """
 

@@ -33,12 +33,15 @@ def _rank_order(order: str):
     raise ValueError("order must be 'numeric' or 'text'")
 
 
-def ranked_saved_counts(lines: DataFrame, order: str = "numeric") -> DataFrame:
+def ranked_parsed_counts(parsed: DataFrame, order: str = "numeric") -> DataFrame:
     """Readable lines of every report with their place inside the report."""
-    ok = parse_count_lines(lines).where(F.col("status") == "ok")
-    return with_positions(ok, _rank_order(order), within=["report"]).select(
-        "report", "file_name", "line_no", "key", "n", "position"
-    )
+    ok = parsed.where(F.col("status") == "ok").select("report", "file_name", "line_no", "key", "n")
+    return with_positions(ok, _rank_order(order), within=["report"])
+
+
+def ranked_saved_counts(lines: DataFrame, order: str = "numeric") -> DataFrame:
+    """As ``ranked_parsed_counts``, from the lines themselves."""
+    return ranked_parsed_counts(parse_count_lines(lines), order)
 
 
 def parse_saved_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def write_ranked_reports(
     lines = read_count_reports(spark, input_path)
     parsed = parse_count_lines(lines).persist()
     try:
-        ranked = with_positions(parsed.where(F.col("status") == "ok"), _rank_order(order), within=["report"])
+        ranked = ranked_parsed_counts(parsed, order)
         (
             ranked.repartitionByRange("report", "position")
             .sortWithinPartitions("report", "position")

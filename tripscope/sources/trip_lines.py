@@ -20,7 +20,8 @@ line table.  The rules:
 A data line is *malformed* with the first failing check of: ``short`` (fewer
 than 7 fields), ``bad_pickup_ts``, ``bad_dropoff_ts``, ``bad_distance``,
 ``bad_location``.  The typed rows keep every data line with at least 7 fields
-and a readable pickup time; other unreadable fields become null.
+and a readable pickup time; other unreadable fields become null.  Reports that
+read only a line's first fields may ask for fewer (``min_fields``).
 """
 
 from __future__ import annotations
@@ -147,10 +148,13 @@ def typed_trip_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def usable_rows(lines: DataFrame, needs: Sequence[str], on_malformed: str = "drop") -> DataFrame:
+def usable_rows(
+    lines: DataFrame, needs: Sequence[str], on_malformed: str = "drop", min_fields: int = _READ_FIELDS
+) -> DataFrame:
     """Typed rows an analysis can use.
 
-    ``needs`` names the typed columns the analysis reads.  Under
+    ``needs`` names the typed columns the analysis reads, and ``min_fields``
+    says how many fields a line must have.  Under
     ``on_malformed='drop'`` a line counts only if those columns are readable.
     Under ``'fail'`` the job raises on the first data line that is malformed in
     a check the analysis depends on; checks of unused columns are not run.
@@ -159,7 +163,7 @@ def usable_rows(lines: DataFrame, needs: Sequence[str], on_malformed: str = "dro
         raise ValueError("on_malformed must be 'drop' or 'fail'")
     rows = data_lines(lines)
     if on_malformed == "drop":
-        cond = (F.col("n_fields") >= 7) & F.col("pickup_ts").isNotNull()
+        cond = (F.col("n_fields") >= min_fields) & F.col("pickup_ts").isNotNull()
         for col in needs:
             cond = cond & F.col(col).isNotNull()
         return rows.where(cond).select(*TYPED_COLUMNS)
@@ -168,7 +172,7 @@ def usable_rows(lines: DataFrame, needs: Sequence[str], on_malformed: str = "dro
     relevant = {"short", "bad_pickup_ts"}
     for col in needs:
         relevant.update(_NEEDS.get(col, ()))
-    bad = _first_failure(sorted(relevant, key=MALFORMED_REASONS.index))
+    bad = _first_failure(sorted(relevant, key=MALFORMED_REASONS.index), min_fields)
     msg = F.concat(
         F.lit("malformed trip line "), F.col("file_name"), F.lit(" @"), F.col("byte_offset").cast("string"),
         F.lit(": "), bad,
@@ -177,11 +181,11 @@ def usable_rows(lines: DataFrame, needs: Sequence[str], on_malformed: str = "dro
     return rows.withColumns(guarded).select(*TYPED_COLUMNS)
 
 
-def _first_failure(reasons: Sequence[str]) -> Column:
+def _first_failure(reasons: Sequence[str], min_fields: int = _READ_FIELDS) -> Column:
     """The first of ``reasons`` (in the given order) whose check fails on a
     parsed line, or null."""
     checks = {
-        "short": F.col("n_fields") < 7,
+        "short": F.col("n_fields") < min_fields,
         "bad_pickup_ts": F.col("pickup_ts").isNull(),
         "bad_dropoff_ts": F.col("dropoff_ts").isNull(),
         "bad_distance": F.col("trip_distance").isNull(),
