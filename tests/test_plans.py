@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscope.functions import has_location, in_period
-from tripscope.plans import approximate, deliveries, periods, raw_files, saved_reports, trip_analyses, trip_rows
+from tripscope.plans import approximate, areas, deliveries, periods, raw_files, saved_reports, trip_analyses, trip_rows
 from tripscope.plans.common import latest_trips
 
 
@@ -41,7 +41,7 @@ def test_dedup_keeps_the_latest_per_task_before_the_shuffle(spark, sf_dir):
     assert "ReadSchema: struct<trip_id:bigint,pickup_ts:timestamp_ntz,trip_distance:float,received_at:timestamp_ntz>" in plan
 
 
-BATCH_MODULES = [trip_analyses, periods, trip_rows, deliveries, raw_files, saved_reports, approximate]
+BATCH_MODULES = [trip_analyses, periods, trip_rows, deliveries, raw_files, saved_reports, approximate, areas]
 
 
 def _queries():
@@ -116,3 +116,9 @@ def test_text_lines_are_not_shuffled(spark, scratch_dir):
     line_path = plan.split("BroadcastExchange")[0]
     assert "MapInArrow" in line_path and "BroadcastHashJoin" in line_path
     assert "Exchange hashpartitioning" not in line_path
+
+
+def test_rankings_share_one_range_shuffle_and_write_nothing_first(spark, sf_dir):
+    for query in (trip_analyses.pickups_by_weekday_month_text_order, saved_reports.rank_saved_counts):
+        plan = _physical(query(spark, sf_dir))
+        assert "ReusedExchange" in plan and "FileScan parquet" in plan  # a checkpoint would hide the scan
