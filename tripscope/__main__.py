@@ -20,17 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.plans import (
     approximate,
+    areas,
+    daily_counts,
     deliveries,
+    level_shifts,
     models,
+    monthly_files,
     periods,
     raw_files,
     saved_reports,
+    shared_rides,
     spatial,
     trip_analyses,
     trip_rows,
 )
 
-_MODULES = (trip_analyses, periods, trip_rows, deliveries, raw_files, saved_reports, approximate, spatial, models)
+_MODULES = (
+    trip_analyses, periods, areas, trip_rows, deliveries, daily_counts, raw_files, monthly_files, saved_reports,
+    approximate, spatial, shared_rides, level_shifts, models,
+)
 
 
 def analyses() -> dict[str, Callable[..., DataFrame]]:

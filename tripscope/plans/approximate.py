@@ -3,10 +3,12 @@
 These answer within a stated error and cost one pass with small per-task
 state: HyperLogLog++ sketches for distinct cells, Greenwald-Khanna summaries
 for quantiles, and a Bernoulli sample decided by a hash of the trip id.
+Distinct cells of any span of days come from sketches stored per day.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,16 @@ from pyspark.sql import functions as F
 from tripscope.functions.calendar import elapsed_seconds, in_period, month_label, weekday_name
 from tripscope.functions.location import has_location, location_cell
 from tripscope.operators.dedup import latest_deliveries
+from tripscope.operators.lineage import checkpoint_dir
 from tripscope.plans.common import DISTANCE, POINT, TIMES, latest_trips, trips
 
 # Relative standard deviation asked of the distinct-count sketch (1%); five
 # standard deviations stay inside a 5% error.
 DISTINCT_RSD = 0.01
 
+# Size of a stored day's sketch: 2^14 registers, a standard error of 0.8%.
+SKETCH_BITS = 14
+
 # Quantile summary accuracy: rank error at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,6 +39,36 @@ def approx_distinct_cells_by_month(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def write_daily_cell_sketches(deliveries: DataFrame, path: str) -> None:
+    """Store one sketch of the pickup cells of every pickup date at ``path``."""
+    days = deliveries.where(has_location()).groupBy(F.to_date("pickup_ts").alias("pickup_date"))
+    days.agg(F.hll_sketch_agg(location_cell(), F.lit(SKETCH_BITS)).alias("cells")).write.parquet(path)
+
+
+def distinct_cells_in_trailing_days(sketches: DataFrame, days: int = 28) -> DataFrame:
+    """Estimated distinct cells of the ``days`` days that end on each stored date, from the stored sketches alone.
+
+    A date's sketch is handed to the dates whose span holds it, at most
+    ``days`` small rows for each date.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    spans = sketches.select("pickup_date", "cells", later.alias("_later"))
+    spans = spans.select(F.date_add("pickup_date", F.col("_later")).alias("pickup_date"), "cells")
+    spans = spans.join(sketches.select("pickup_date"), "pickup_date", "left_semi")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("cells"))
+    return spans.groupBy("pickup_date").agg(estimate.cast("double").alias("approx_cells"))
+
+
+def approx_cells_trailing_28_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct pickup cells of the 28 days up to each date.
+
+    The daily sketches stay under the checkpoint folder.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/daily-cells-{uuid.uuid4().hex}"
+    write_daily_cell_sketches(trips(spark, tables_dir), path)
+    return distinct_cells_in_trailing_days(spark.read.parquet(path))
+
+
 def approx_distance_quantiles_year(
     spark: SparkSession, tables_dir: str, year: int = 2016, qs: Sequence[float] = (0.25, 0.5, 0.75, 0.95, 0.99)
 ) -> DataFrame:
