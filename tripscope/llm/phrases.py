@@ -18,6 +18,7 @@ ends; phrases do not cross pieces.  Null texts are empty, a null language is
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm.tokens import slices
-from tripscope.operators.lineage import cut_lineage
+from tripscope.operators.lineage import checkpoint_dir, cut_lineage
 from tripscope.operators.ranking import with_positions
 from tripscope.sources.tables import read_table
 
@@ -40,7 +41,7 @@ RELATION = "chunk bigint, lang string, words binary, starts binary, ids binary"
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.astype("<i4").tobytes(), 1)
+    return zstandard.compress(numbers.astype("<i4").tobytes(), 3)
 
 
 def unpacked(data: bytes) -> np.ndarray:
@@ -106,13 +107,18 @@ def _renamed(found: pa.Scalar, size: int) -> np.ndarray:
 
 
 def _relation_row(chunk: int, lang: str, words: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([chunk]), pa.array([lang]), *(pa.array([packed(x)], pa.binary()) for x in (words, starts, ids))]
+    """Starts are kept as distances, which take far less room.  The relation of single words is ``words`` itself."""
+    columns = [pa.array([chunk]), pa.array([lang]), *(pa.array([packed(x)], pa.binary()) for x in (words, np.diff(starts, prepend=0), ids))]
     return pa.record_batch(columns, names=["chunk", "lang", "words", "starts", "ids"])
 
 
 def _merged(row: dict[str, pa.Scalar], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words by place, and the start and the pair (phrase, next word) of all phrases of ``length`` that go on in their piece."""
-    words, starts, ids = (unpacked(row[c].as_py()) for c in ("words", "starts", "ids"))
+    words, steps, ids = (unpacked(row[c].as_py()) for c in ("words", "starts", "ids"))
+    starts = np.cumsum(steps)
+    if length == 1:
+        starts = np.flatnonzero(words >= 0)
+        ids = words[starts]
     after = words[starts + length]  # a chunk ends in a break, so there is always a place after
     on = after >= 0
     return words, starts[on], ids[on].astype(np.int64) << 32 | after[on]
@@ -130,21 +136,23 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, at_least: int = 30, chun
     The first table has ``lang``, ``phrase``, ``length`` and ``f``, the second
     ``lang`` and ``n``.  There may be up to 2^31 frequent phrases of a length.
     """
-    chunks = cut_lineage(_chunks(docs, chunk_words))
+    path = f"{checkpoint_dir(docs.sparkSession).rstrip('/')}/words-by-place-{uuid.uuid4().hex}"
+    _chunks(docs, chunk_words).write.parquet(path)
+    chunks = docs.sparkSession.read.parquet(path)
     words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w"))
     words = words.select("chunk", "lang", (F.col("number") + 1).alias("number"), F.col("w.words").alias("phrase"), F.col("w.counts").alias("f"))
     sizes = chunks.select("lang", F.explode("counts").alias("f")).groupBy("lang").agg(F.sum("f").alias("n"))
 
     known = words.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= at_least)
-    known = single = cut_lineage(with_positions(known, ["lang", "phrase"], name="id"))
+    # Frequent words get small ids, which compress well.
+    known = single = cut_lineage(with_positions(known, [-F.col("f"), "lang", "phrase"], name="id"))
     every = [single.select("lang", "phrase", F.lit(1).alias("length"), "f")]
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             places = unpacked(row["places"].as_py())
             ids = _renamed(row["found"], int(places.max()) + 1)[places]
-            starts = np.flatnonzero(ids >= 0)
-            yield _relation_row(row["chunk"].as_py(), row["lang"].as_py(), ids, starts, ids[starts])
+            yield _relation_row(row["chunk"].as_py(), row["lang"].as_py(), ids, ids[:0], ids[:0])
 
     relation = chunks.select("chunk", "lang", "places").join(_marked(words, single, ["lang", "phrase"]), "chunk").mapInArrow(first, RELATION)
     for length in range(1, longest):
