@@ -4,8 +4,8 @@ Phrases grow word by word, as in set-oriented mining.  The relation of
 occurrences holds, for every phrase, the places where it starts.  It is kept
 sorted by place, so merging it with the relation of single words gives every
 phrase with the word that follows it in the same piece of text.  These longer
-phrases are counted, and only frequent ones are extended further: a phrase is
-never more frequent than its parts.
+phrases are counted, and a semi-join leaves only frequent ones to be extended
+further: a phrase is never more frequent than its parts.
 
 Occurrences are stored in chunks of a few million words of one language.  A
 chunk counts its own phrases before anything is shuffled, and hears back which
@@ -37,7 +37,7 @@ CHUNK = 4_000_000  # words
 BREAK = b"\xff"  # between pieces; no text in UTF-8 holds this byte
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + b" ")
 BROADCAST_ROWS = 2_000_000
-RELATION = "chunk bigint, lang string, words binary, starts binary, ids binary"
+RELATION = "chunk bigint, words binary, starts binary"
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -91,37 +91,33 @@ def _chunks(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(cut, "chunk bigint, lang string, words array<string>, counts array<bigint>, places binary")
 
 
-def _marked(candidates: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
-    """``chunk`` and ``found``: which of its candidates are frequent, and as what."""
+def _marked(candidates: DataFrame, frequent: DataFrame, key: list[str], *kept: str) -> DataFrame:
+    """``chunk`` and ``found``: what is ``kept`` of each of its candidates that is frequent."""
     small = frequent.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    known = frequent.select(*key, "id")
-    found = candidates.join(F.broadcast(known) if small else known, key)
-    return found.groupBy("chunk").agg(F.collect_list(F.struct("number", "id")).alias("found"))
+    known = F.broadcast(frequent) if small else frequent
+    found = candidates.join(known, key, "inner" if "id" in kept else "left_semi")
+    return found.groupBy("chunk").agg(F.collect_list(F.struct(*kept)).alias("found"))
 
 
-def _renamed(found: pa.Scalar, size: int) -> np.ndarray:
-    """Id of each candidate by its number in the chunk; -1 for those that are not frequent."""
-    ids = np.full(size, -1, np.int32)
-    ids[found.values.field("number").to_numpy()] = found.values.field("id").to_numpy()
-    return ids
+def _numbered(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A number for the phrase at each start, equal where all its words are."""
+    number = words[starts].astype(np.int64)
+    for i in range(1, length):
+        number = np.unique(number << 32 | words[starts + i], return_inverse=True)[1]
+    return number
 
 
-def _relation_row(chunk: int, lang: str, words: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """Starts are kept as distances, which take far less room.  The relation of single words is ``words`` itself."""
-    columns = [pa.array([chunk]), pa.array([lang]), *(pa.array([packed(x)], pa.binary()) for x in (words, np.diff(starts, prepend=0), ids))]
-    return pa.record_batch(columns, names=["chunk", "lang", "words", "starts", "ids"])
-
-
-def _merged(row: dict[str, pa.Scalar], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words by place, and the start and the pair (phrase, next word) of all phrases of ``length`` that go on in their piece."""
-    words, steps, ids = (unpacked(row[c].as_py()) for c in ("words", "starts", "ids"))
-    starts = np.cumsum(steps)
-    if length == 1:
+def _merged(row: dict[str, pa.Scalar], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words by place, and the starts of phrases of ``length`` whose first words are frequent together, as are their last."""
+    words, starts = unpacked(row["words"].as_py()), np.cumsum(unpacked(row["starts"].as_py()))
+    if length == 2:
         starts = np.flatnonzero(words >= 0)
-        ids = words[starts]
-    after = words[starts + length]  # a chunk ends in a break, so there is always a place after
-    on = after >= 0
-    return words, starts[on], ids[on].astype(np.int64) << 32 | after[on]
+    starts = starts[words[starts + length - 1] >= 0]  # a chunk ends in a break, so there is always a place after
+    if length > 2:
+        shorter = np.zeros(len(words) + 1, bool)
+        shorter[np.cumsum(unpacked(row["starts"].as_py()))] = True
+        starts = starts[shorter[starts + 1]]
+    return words, starts
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
@@ -130,12 +126,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
             yield {name: batch[name][i] for name in batch.schema.names}
 
 
+def _relation_row(chunk: pa.Scalar, words: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Starts are kept as distances, which take far less room.  The relation of single words is ``words`` itself."""
+    columns = [pa.array([chunk.as_py()]), *(pa.array([packed(x)], pa.binary()) for x in (words, np.diff(starts, prepend=0)))]
+    return pa.record_batch(columns, names=["chunk", "words", "starts"])
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 4, at_least: int = 30, chunk_words: int = CHUNK) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to ``longest`` words that occur ``at_least`` times, and the words of each language.
+    """All phrases of up to ``longest`` words, four at most, that occur ``at_least`` times, and the words of each language.
 
     The first table has ``lang``, ``phrase``, ``length`` and ``f``, the second
-    ``lang`` and ``n``.  There may be up to 2^31 frequent phrases of a length.
+    ``lang`` and ``n``.
     """
+    if not 1 <= longest <= 4:
+        raise ValueError("longest must be 1 to 4")
     path = f"{checkpoint_dir(docs.sparkSession).rstrip('/')}/words-by-place-{uuid.uuid4().hex}"
     _chunks(docs, chunk_words).write.parquet(path)
     chunks = docs.sparkSession.read.parquet(path)
@@ -145,48 +149,55 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, at_least: int = 30, chun
 
     known = words.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= at_least)
     # Frequent words get small ids, which compress well.
-    known = single = cut_lineage(with_positions(known, [-F.col("f"), "lang", "phrase"], name="id"))
-    every = [single.select("lang", "phrase", F.lit(1).alias("length"), "f")]
+    single = cut_lineage(with_positions(known, [-F.col("f"), "lang", "phrase"], name="id"))
+    phrases = single.select("lang", "phrase", F.lit(1).alias("length"), "f")
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             places = unpacked(row["places"].as_py())
-            ids = _renamed(row["found"], int(places.max()) + 1)[places]
-            yield _relation_row(row["chunk"].as_py(), row["lang"].as_py(), ids, ids[:0], ids[:0])
-
-    relation = chunks.select("chunk", "lang", "places").join(_marked(words, single, ["lang", "phrase"]), "chunk").mapInArrow(first, RELATION)
-    for length in range(1, longest):
+            ids = np.full(int(places.max()) + 1, -1, np.int32)
+            found = row["found"].values
+            ids[found.field("number").to_numpy()] = found.field("id").to_numpy()
+            yield _relation_row(row["chunk"], ids[places], places[:0])
+
+    marks = _marked(words, single.select("lang", "phrase", "id"), ["lang", "phrase"], "number", "id")
+    relation = chunks.select("chunk", "places").join(marks, "chunk").mapInArrow(first, RELATION)
+    for length in range(2, longest + 1):
         relation = cut_lineage(relation)
 
-        def pairs(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
+        def counted(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                pair, counts = np.unique(_merged(row, length)[2], return_counts=True)
-                chunk = np.full(len(pair), row["chunk"].as_py())
-                columns = [pa.array(c) for c in (chunk, np.arange(len(pair), dtype=np.int32), pair, counts)]
-                yield pa.record_batch(columns, names=["chunk", "number", "pair", "f"])
-
-        candidates = relation.mapInArrow(pairs, "chunk bigint, number int, pair bigint, f bigint")
-        found = candidates.groupBy("pair").agg(F.sum("f").alias("f")).where(F.col("f") >= at_least)
-        start = known.select(F.col("id").alias("_start"), "lang", F.col("phrase").alias("_text"))
-        end = single.select(F.col("id").alias("_end"), F.col("phrase").alias("_word"))
-        found = cut_lineage(found).withColumns({"_start": F.expr("cast(shiftright(pair, 32) AS int)"), "_end": F.expr("cast(pair & 4294967295 AS int)")})
-        found = found.join(start, "_start").join(end, "_end").select("lang", F.concat_ws(" ", "_text", "_word").alias("phrase"), "f", "pair")
-        known = cut_lineage(with_positions(found, ["pair"], name="id"))
-        every.append(known.select("lang", "phrase", F.lit(length + 1).alias("length"), "f"))
+                words, starts = _merged(row, length)
+                number, at, counts = np.unique(_numbered(words, starts, length), return_index=True, return_counts=True)
+                ids = [words[starts[at] + i].astype(np.int64) if i < length else np.full(len(at), -1) for i in range(4)]
+                chunk = np.full(len(at), row["chunk"].as_py())
+                columns = [chunk, at.astype(np.int32), ids[0] << 32 | ids[1], ids[2] << 32 | ids[3] & 0xFFFFFFFF, counts]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["chunk", "number", "head", "tail", "f"])
+
+        candidates = relation.mapInArrow(counted, "chunk bigint, number int, head bigint, tail bigint, f bigint")
+        key = ["head", "tail"] if length > 2 else ["head"]
+        found = cut_lineage(candidates.groupBy(*key).agg(F.sum("f").alias("f")).where(F.col("f") >= at_least))
+        named = found
+        for i in range(length):
+            own = F.col(key[i // 2])
+            own = (F.shiftright(own, 32) if i % 2 == 0 else own.bitwiseAND(0xFFFFFFFF)).cast("int")
+            word = single.select(F.col("id").alias(f"_id{i}"), F.col("phrase").alias(f"_word{i}"), *(["lang"] if i == 0 else []))
+            named = named.withColumn(f"_id{i}", own).join(word, f"_id{i}")
+        text = F.concat_ws(" ", *(f"_word{i}" for i in range(length)))
+        phrases = phrases.unionByName(named.select("lang", text.alias("phrase"), F.lit(length).alias("length"), "f"))
+        if length == longest:
+            break
 
         def extended(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                words, starts, pair = _merged(row, length)
-                distinct, number = np.unique(pair, return_inverse=True)
-                ids = _renamed(row["found"], len(distinct))[number]
-                kept = ids >= 0
-                yield _relation_row(row["chunk"].as_py(), row["lang"].as_py(), words, starts[kept], ids[kept])
-
-        relation = relation.join(_marked(candidates, known, ["pair"]), "chunk").mapInArrow(extended, RELATION)
-    phrases = every[0]
-    for more in every[1:]:
-        phrases = phrases.unionByName(more)
-    return phrases, sizes
+                words, starts = _merged(row, length)
+                number = _numbered(words, starts, length)
+                kept = np.zeros(len(number) + 1, bool)
+                kept[number[row["found"].values.field("number").to_numpy()]] = True
+                yield _relation_row(row["chunk"], words, starts[kept[number]])
+
+        relation = relation.join(_marked(candidates, found.select(*key), key, "number"), "chunk").mapInArrow(extended, RELATION)
+    return cut_lineage(phrases), sizes
 
 
 def _exact(number: Column | str) -> Column:
