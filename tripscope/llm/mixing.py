@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripscope.llm.stages import carries_other_columns
 from tripscope.operators.lineage import cut_lineage
 from tripscope.sources.tables import read_table
 
@@ -61,7 +62,8 @@ def mix_sources(
     inclusion_odds: Column | None = None,
     seed: int = 7,
 ) -> DataFrame:
-    """``docs`` (``source``, ``text``, any others) with ``size``, ``source_size``, ``target`` and ``copies``.
+    """``docs`` (``source``, ``text``, any others) with ``size``, ``source_size``, ``target`` and ``copies``,
+    in place of columns of these names.
 
     ``inclusion_odds`` weighs documents within a source, for instance by
     quality; by default all have the same.  ``copies`` is 0 for documents that
@@ -121,6 +123,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+@carries_other_columns
 def repeated_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix itself: each document as many times as the mix takes it."""
     mixed = mix_sources(docs, inclusion_odds=size_odds())

@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tripscope.llm.stages import carries_other_columns
 from tripscope.llm.tokens import slices
 from tripscope.operators.lineage import cut_lineage
 from tripscope.sources.tables import read_table
@@ -42,6 +43,7 @@ ANCHOR = 64
 SEGMENT = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 PLACE = ["doc_id", "text_hash"]
+LONGEST = 4095 + ANCHOR  # the two distances below have twelve bits each
 # ``place`` packs where an anchor's windows start, how far before it, and how many they are.
 START, BEFORE, MORE = "shiftright(place, 24)", "shiftright(place, 12) & 4095", "place & 4095"
 
@@ -173,6 +175,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_limit: int = 50_000
     ``docs`` has ``doc_id``, ``text_hash`` and ``text`` as bytes.  At most
     ``group_limit`` surroundings of an anchor are sorted in one task.
     """
+    if not ANCHOR < length <= LONGEST:
+        raise ValueError(f"length must be above {ANCHOR} and at most {LONGEST}")
     anchors = _anchors(docs, length)
     met = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("covered").alias("a"), F.max("covered").alias("b"))
     met = cut_lineage(met.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")))
@@ -222,15 +226,18 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_limit: int = 50_000
     return found.unionByName(counted) if crowded else found
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, least_words: int = 0) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, any others) with ``kept`` (bytes left), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``text`` becomes what is left of it; characters that a cut splits go too.
+    Repeated passages of fewer than ``least_words`` words stay.  No other
+    column may have one of the names added.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.encode("text", "utf-8").alias("text")
     )
-    spans = repeated_spans(rows, length).groupBy(*PLACE).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    # Rows that repeat with their id find the same spans; one of each is enough.
+    spans = repeated_spans(rows, length).groupBy(*PLACE).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans")
     columns = docs.columns
 
@@ -239,21 +246,17 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             texts, rows = [], []
             for text, found in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist()):
                 data = (text or "").encode()
-                kept, at, spans, removed = [], 0, 0, 0
-                last = -1
+                passages: list[list[int]] = []
                 for start, end in sorted((s["start"], s["end"]) for s in found or ()):
-                    if start > last:
-                        kept.append(data[at:start])
-                        spans += 1
-                        removed += end - start
-                        at = last = end
-                    elif end > last:
-                        removed += end - last
-                        at = last = end
-                kept.append(data[at:])
-                left = b"".join(kept)
+                    if passages and start <= passages[-1][1]:
+                        passages[-1][1] = max(end, passages[-1][1])
+                    else:
+                        passages.append([start, end])
+                passages = [p for p in passages if not least_words or len(data[p[0] : p[1]].split()) >= least_words]
+                ends = [0, *(end for _, end in passages)]
+                left = b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in passages), len(data)]))
                 texts.append(None if text is None else left.decode(errors="ignore"))
-                rows.append((left, len(data), removed, spans))
+                rows.append((left, len(data), len(data) - len(left), len(passages)))
             new = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, (pa.binary(), *[pa.int64()] * 3))]
             old = [pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns]
             yield pa.record_batch([*old, *new], names=[*columns, *ADDED])
@@ -268,13 +271,22 @@ ADDED = ["kept", "n_bytes", "n_removed", "n_spans"]
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What repeats of 400 bytes and more take from every document, and a digest of what is left."""
+    """What repeats of 400 bytes and more take from every document, with a digest of what is left and its text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = without_repeats(docs)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text")
 
 
+# A passage is worth removing from fifty words on.  Two hundred bytes hold that many only if they are very short.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 200
+
+
+@carries_other_columns
 def texts_without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents less their repeated passages; ``n_chars`` follows the text, and emptied documents go."""
-    left = without_repeats(docs).where("n_removed = 0 OR length(text) > 0").drop(*ADDED)
+    """The documents less their repeated passages; ``n_chars`` follows the text, and emptied documents go.
+
+    No occurrence is kept: what unrelated documents share in their midst is a
+    notice, a template or a quotation, and belongs to none of them.
+    """
+    left = without_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS).where("n_removed = 0 OR length(text) > 0").drop(*ADDED)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else left

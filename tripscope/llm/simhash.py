@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tripscope.llm.links import group_roots
+from tripscope.llm.stages import carries_other_columns
 from tripscope.llm.tokens import slices
 from tripscope.operators.components import connected_labels
 from tripscope.operators.lineage import cut_lineage
@@ -186,16 +187,20 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+@carries_other_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, once if it repeats.
 
     Documents without an id stand only for groups in which none has one.
     """
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
-    chosen = near_duplicate_groups(docs).groupBy("label").agg(F.min(order).alias("_k"))
-    chosen = chosen.select(F.col("_k.doc_id").alias("_chosen_id"), F.col("_k.text_hash").alias("_chosen_hash"))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash", "rows")
+    distinct = near_duplicate_groups(docs).groupBy("label", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    chosen = distinct.groupBy("label").agg(F.min(order).alias("_k"))
+    chosen = cut_lineage(chosen.select(F.col("_k.doc_id").alias("_chosen_id"), F.col("_k.text_hash").alias("_chosen_hash"), "_k.rows"))
     kept = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_id", F.col("doc_id").cast("long"))
     same = F.col("_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_hash") == F.col("_chosen_hash"))
     kept = kept.join(chosen, same, "left_semi")
+    if chosen.where("rows > 1").isEmpty():
+        return kept.select(*docs.columns)
     again = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_id", "_hash"))
     return kept.withColumn("_again", again).where("_again = 1").select(*docs.columns)

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tripscope.llm.samples import drawn_by_hash
+from tripscope.llm.stages import carries_other_columns
 from tripscope.llm.tokens import slices
 from tripscope.operators.lineage import cut_lineage
 from tripscope.sources.tables import read_table
@@ -213,13 +215,15 @@ def learn_toxicity(
     that was copied often do not pass for toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, max_labelled / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    # About ``max_labelled`` rows of two numbers at most: small enough for every task.
+    sample = drawn_by_hash(known, F.col("doc_id"), max_labelled, known.count())
+    # ``max_labelled`` rows of two numbers at most: small enough for every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     texts = texts.mapInArrow(_with_signatures, f"text string, toxic int, {', '.join(f's{i} bigint' for i in range(SIGNATURES))}")
-    for i in range(SIGNATURES):
-        texts = texts.dropDuplicates([f"s{i}"])
+    signs = [f"s{i}" for i in range(SIGNATURES)]
+    for sign in signs:
+        # The same copy stays in every run, and is toxic if any is.
+        first = F.min(F.struct(F.xxhash64("text"), "text", *(s for s in signs if s != sign))).alias("first")
+        texts = texts.groupBy(sign).agg(first, F.max("toxic").alias("toxic")).select(sign, "first.*", "toxic")
     texts = cut_lineage(texts.select("text", "toxic"))
 
     counts = cut_lineage(_summed(texts.mapInArrow(_counts, COUNTS)))
@@ -227,14 +231,17 @@ def learn_toxicity(
     toxic, clean = (whole["toxic"], whole["clean"]) if whole else (0, 0)
     # A lexicon entry is in three toxic documents at least, and in a larger share of them than of clean ones.
     likelier = F.col("toxic") * F.lit(clean) > F.col("clean") * F.lit(toxic)
-    rows = [tuple(r) for r in counts.where("entry != '' AND toxic >= 3").where(likelier).collect()]
+    rows = sorted(tuple(r) for r in counts.where("entry != '' AND toxic >= 3").where(likelier).collect())
     weights = _lexicon(rows, counts.count(), toxic, clean) if toxic and clean else {}
     phrases = [*exceptions, *(_harmless(texts, weights, toxic, clean) if weights else ())]
-    return ToxicityModel(weights, phrases, _curve(_scan(texts, weights, phrases, "toxic").collect(), toxic))
+    return ToxicityModel(weights, phrases, _curve(sorted(_scan(texts, weights, phrases, "toxic").collect()), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *carried: str) -> DataFrame:
-    """The carried columns and ``score``, from 0 to 1, of every document's whole ``text``."""
+    """The carried columns and ``score``, from 0 to 1, of every document's whole ``text``.
+
+    No carried column may be named ``score``, ``total`` or ``density``.
+    """
     constant, by_total, by_density = model.curve
     linear = F.lit(constant) + by_total * F.col("total") + by_density * F.col("density")
     found = _scan(docs, model.weights, model.exceptions, *carried)
@@ -257,6 +264,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+@carries_other_columns
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that score below one half, learnt from the labels of the same folder."""
     scored = score_toxicity(docs, _model(spark, tables_dir, docs), *docs.columns)

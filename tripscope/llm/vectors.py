@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.llm.samples import drawn_by_hash
+
 
 def readable_vectors(table: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (64-bit floats) of ``table`` (``vec_id``, ``embedding``).
@@ -44,8 +46,7 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
 
 
 def bounded_sample(vectors: DataFrame, rows: int, seed: int = 11) -> np.ndarray:
-    """About ``rows`` unit vectors at most, drawn by a hash of the vector, so that reruns agree."""
-    share = min(1.0, rows / max(vectors.count(), 1))
-    drawn = vectors.where(F.pmod(F.xxhash64(F.lit(seed), F.col("vector")), F.lit(1_000_000)) < int(1_000_000 * share))
+    """``rows`` unit vectors at most, drawn by a hash of the vector, so that reruns agree."""
+    drawn = drawn_by_hash(vectors, F.struct(F.lit(seed), "vector"), rows, vectors.count())
     found = sorted(r["vector"] for r in drawn.select("vector").collect())
     return unit_rows(np.frombuffer(b"".join(found), "<f8").reshape(len(found), -1)) if found else np.zeros((0, 0))
