@@ -96,6 +96,32 @@ def test_main_text_keeps_blocks_of_links(element, listed):
     assert main_text.main_text(page).split("\n") == want
 
 
+SENTENCE = "A sentence that is long enough to be taken for running text by anyone."
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    (f'<article><h1>T</h1><p>{SENTENCE}<h2 id="related-work">Related work</h2><p>a.<h2 id="search">Search</h2><p>b.</article>',
+     ["T", SENTENCE, "Related work", "a.", "Search", "b."]),
+    (f'<article><p>{SENTENCE}<section id="social-effects"><h2>Effects</h2><p>Many.</section><p class="share-price">Up.</article>',
+     [SENTENCE, "Effects", "Many.", "Up."]),
+    (f'<article><p>{SENTENCE}<div class="share-buttons">Share</div><section id="comments"><p>First!</section></article>', [SENTENCE]),
+    (f'<body><p>{SENTENCE}</p><p>{SENTENCE}</p><div class="ad"><p>Buy</p><p>this</p><p>now</p></div><p>The end.</p></body>',
+     [SENTENCE, SENTENCE, "The end."]),
+    (f"<article><p>{SENTENCE * 5}</article><article><p>Short one.</article>", [SENTENCE * 5, "Short one."]),
+    (f'<nav><ul><li><a href="/">Home</a></li></ul><article><p>{SENTENCE}</article>', [SENTENCE]),
+    (f'<nav><a href="/">Home</a><article><p>{SENTENCE}</article><footer><nav>x</nav></footer>', [SENTENCE]),
+    (f"<article><p>{SENTENCE}</article><div>&copy; 2016 Some Company. All rights reserved. Do not copy this text anywhere.</div>", [SENTENCE]),
+])
+def test_main_text_is_told_from_furniture_on_odd_pages(page, want):
+    """Made-up pages: names that only look like furniture, adverts in the text, short articles, unclosed menus, unmarked notices."""
+    assert main_text.main_text(page).split("\n") == want
+
+
+def test_pages_without_rows(spark):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert main_text.with_main_text(none).count() == 0 and url_trust.judge_urls(none).count() == 0
+
+
 def test_urls_are_judged_by_the_longest_rule_and_by_links(spark):
     """Made-up hosts: ``friend.org`` links to a blocked host."""
     link = '<a class="x" href="https://BAD.net/x">b</a>'

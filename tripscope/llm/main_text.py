@@ -7,13 +7,14 @@ over windows of neighbouring lines.  Text begins where the sum surges and ends
 where it dives to nothing; all lines between are kept, save page furniture.
 Short lines at the ends that are no paragraphs, such as stray menu entries, go.
 
-An ``article`` element is read by itself and its lines weigh more, unless its
+An ``article`` element is read by itself and kept, however short, unless its
 heading is a link: then it only announces another page.  Text outside has to
-stand comparison with it.
+stand comparison with it.  Adverts and the like within a text do not end it.
 
 White space within a block becomes one space, blocks are joined by line ends,
 character references are decoded.  Null and empty pages give an empty text.
-Pages that end in the middle of their markup are read as far as they go.
+Pages that end in the middle of their markup are read as far as they go, and
+page furniture that is never closed hides nothing.
 """
 
 from __future__ import annotations
@@ -46,26 +47,47 @@ FURNITURE_WORDS = frozenset(
     "disqus footer gdpr header masthead menu nav navbar navigation newsletter notice notices pager pagination popup promo promoted "
     "related replies respond search share sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget".split()
 )
+# Beside one of these, other words in a name mean the same; with any others it names a subject, as "share-price" does.
+PLAIN_WORDS = frozenset(
+    "area articles bar block box button buttons container content form global icons inner item items label links list main page panel "
+    "posts primary secondary section site slot stories top bottom left right text title wrap wrapper".split()
+)
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+# Furniture that stands in the middle of a text.
+BETWEEN = frozenset(
+    "ad ads advert adverts advertisement advertising banner newsletter promo promoted related share sharing signup social sponsor "
+    "sponsored subscribe widget".split()
+)
+LEGAL = re.compile(r"(?:©|\(c\)\s|copyright\b).{0,200}\Z", re.IGNORECASE | re.DOTALL)
 CONTENT_WORDS = frozenset("article content entry has main no post story text with".split())
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<skip>{NO_TEXT})\b[^>]*(?<!/)>.*?(?:</(?P=skip)\s*>|\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[/a-z][^<>]*\Z""",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+
 
+def _names_furniture(words: list[str], element: str, attribute: str, in_article: bool) -> bool:
+    if not in_article:
+        return words[0] not in CONTENT_WORDS and not FURNITURE_WORDS.isdisjoint((words[0], words[-1]))
+    if attribute == "id" and element == "section":  # what the section is about, as a link target
+        return not COMMENT_WORDS.isdisjoint(words)
+    return not FURNITURE_WORDS.isdisjoint(words) and all(w in FURNITURE_WORDS or w in PLAIN_WORDS or w.isdigit() for w in words)
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+
+def _furniture(name: str, attributes: str, in_article: bool) -> str:
+    """``around`` or ``between`` for page furniture around a text or in its midst, else nothing."""
     if name in FURNITURE and not (name == "header" and in_article):
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    for values in NAMED.findall(attributes):
+        return "between" if name == "aside" else "around"
+    if not attributes or name in ("html", "body", "main") or in_article and name in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        return ""
+    for attribute, *values in NAMED.findall(attributes):
         for value in "".join(values).lower().split():
             words = re.split(r"[-_]+", value)
-            if words[0] not in CONTENT_WORDS and not FURNITURE_WORDS.isdisjoint((words[0], words[-1])):
-                return True
-    return False
+            if _names_furniture(words, name, attribute.lower(), in_article):
+                return "around" if BETWEEN.isdisjoint(words) else "between"
+    return ""
 
 
 @dataclass
@@ -88,6 +110,8 @@ def page_sections(page: str) -> list[Section]:
     links: list[str] = []  # what of the text is within links
     in_link, heading, paragraph = False, False, False
     skipped: list[str] = []  # open elements of page furniture, outermost first
+    kind = ""
+    last_end: dict[str, int] = {}  # by element, where its last end tag is
     article = 0
 
     def close_block() -> None:
@@ -95,13 +119,14 @@ def page_sections(page: str) -> list[Section]:
         text.clear()
         links.clear()
         section = sections[-1]
-        if block and not skipped:
+        legal = bool(block) and not section.article and LEGAL.match(block)
+        if block and not skipped and not legal:
             mostly_links = 2 * len(linked) > len(block)
             section.announces |= heading and mostly_links
             weight = 0 if mostly_links else max(len(block), HEADING if heading else 0)
             firm = section.article or paragraph
             section.lines.append((block, max(weight, int(firm)), firm))
-        elif block and not section.article:
+        elif block and not section.article and (legal or kind == "around"):
             section.lines.append(("", 0, False))
 
     at = 0
@@ -125,6 +150,8 @@ def page_sections(page: str) -> list[Section]:
                 links.append(" ")
         if name == "a":
             in_link = not token["end"]
+        if name in ("article", "main") and skipped and skipped[0] in ("nav", "header", "menu") and not token["end"]:
+            skipped.clear()  # it was never closed
         if skipped:
             if name == skipped[-1] and token["end"]:
                 skipped.pop()
@@ -139,8 +166,12 @@ def page_sections(page: str) -> list[Section]:
                 article -= 1
                 if not article:
                     sections.append(Section(False))
-        elif name not in VOID and not token["more"].endswith("/") and _is_furniture(name, token["more"], article > 0):
-            skipped.append(name)
+        elif name not in VOID and not token["more"].endswith("/") and (found := _furniture(name, token["more"], article > 0)):
+            if name not in last_end:
+                last_end[name] = max((m.start() for m in re.finditer(f"</{re.escape(name)}", page, re.IGNORECASE)), default=-1)
+            if last_end[name] > at or name in ("p", "li"):
+                skipped.append(name)
+                kind = found
         elif name == "article":
             if not article:
                 sections.append(Section(True))
@@ -174,7 +205,7 @@ def main_text(page: str | None, window: int = 3, surge: int = 80, short: int = 2
     outside = max(least, rival * max((most for most, favoured, _ in stretches if favoured), default=0))
     kept: list[str] = []
     for most, favoured, held in stretches:
-        if most < (least if favoured else outside):
+        if not favoured and most < outside:
             continue
         for end in (0, -1):
             while len(held) > 1 and not held[end][2] and (
