@@ -50,7 +50,7 @@ def no_docs(spark):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=150, deadline=None)
-@given(text=st.text(alphabet=st.sampled_from("aB éΣİ'st.,!1²\n\t\r\xa0\x1c\u0301中-<|>"), max_size=40))
+@given(text=st.text(alphabet=st.sampled_from("aB éΣİ'st.,!1²\n\t\r\xa0\x1c\u0301中-<|>\u1c89\ua7da\u0378"), max_size=40))
 def test_ids_equal_those_of_the_whole_text(name, text):
     encoder = ENCODERS.setdefault(name, TextEncoder(read_tokenizer(tokenizer_path(name))))
     ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()

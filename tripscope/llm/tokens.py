@@ -28,7 +28,6 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Runs of white space, which words cut at single spaces would tear apart.
 SPACE_RUNS = ("  ", " \n", "\n ", "\n\n", "\t", "\r")
-SPACE_LETTER = chr(288)
 MAX_WORDS = 500_000
 MAX_WORD_CHARS = 200
 
@@ -38,7 +37,14 @@ def _byte_letters() -> dict[int, int]:
     for themselves, the others for code points from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
-    return {b: 256 + i for i, b in enumerate(others)}
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+SPACE_LETTER = chr(_byte_letters()[ord(" ")])
+
+
+class _UnknownLetter(Exception):
+    """A word has a character that Python's Unicode tables lack, so its case and kind are not known here."""
 
 
 class _Known(dict):
@@ -93,6 +99,8 @@ class TextEncoder:
         if word.isascii() and word[1:].isalpha():
             spelled = SPACE_LETTER + word[1:] if word[0] == " " else word
         else:
+            if not word.isprintable() and any(unicodedata.category(c) == "Cn" for c in word):
+                raise _UnknownLetter
             spelled = word.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
@@ -108,14 +116,20 @@ class TextEncoder:
                 return self.pieces[piece[:-1]] + self.marks[piece[-1]]
         return self._cut(piece if piece[:1] == "\n" else " " + piece)
 
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _text(self, text: str) -> bytes:
         if self.pattern is None or any(t in text for t in self.added) or RARE_SPACE.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        text = self._fold(text)
-        if any(run in text for run in SPACE_RUNS):
-            return self._cut(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return self._cut(first) + b"".join(map(self.pieces.__getitem__, rest))
+            return self._whole(text)
+        folded = self._fold(text)
+        try:
+            if any(run in folded for run in SPACE_RUNS):
+                return self._cut(folded)
+            first, *rest = folded.replace("\n", " \n").split(" ")
+            return self._cut(first) + b"".join(map(self.pieces.__getitem__, rest))
+        except _UnknownLetter:
+            return self._whole(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
