@@ -24,7 +24,10 @@ def vectors():
     return good, [(9000 + i, v, None) for i, v in enumerate(bad)]
 
 
-def test_linked_vectors_equal_all_pairs(spark, vectors):
+@pytest.mark.parametrize("block", [embedding_dedup.BLOCK, 700])
+def test_linked_vectors_equal_all_pairs(spark, vectors, monkeypatch, block):
+    """With leaves compared as a whole and in blocks."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     good, bad = vectors
     x = np.array([v for _, v, _ in good])
     x /= np.linalg.norm(x, axis=1)[:, None]
@@ -39,7 +42,11 @@ def test_linked_vectors_equal_all_pairs(spark, vectors):
         assert embedding_dedup.linked_vectors(spark.createDataFrame(rows, VECTORS)).count() == len(rows)
 
 
-def test_nearest_vectors_are_found(spark, vectors):
+@pytest.mark.parametrize(("part", "block"), [(nearest.PART, nearest.BLOCK), (200, 10)])
+def test_nearest_vectors_are_found(spark, vectors, monkeypatch, part, block):
+    """With files searched as a whole and in parts, by blocks of queries."""
+    monkeypatch.setattr(nearest, "PART", part)
+    monkeypatch.setattr(nearest, "BLOCK", block)
     good, bad = vectors
     x = np.array([v for _, v, _ in good])
     x /= np.linalg.norm(x, axis=1)[:, None]

@@ -34,6 +34,7 @@ from tripscope.operators.lineage import cut_lineage
 from tripscope.sources.tables import read_table
 
 LEAF = 1500
+BLOCK = 2 * LEAF
 
 
 class Forest:
@@ -84,22 +85,29 @@ def _compare(table: pa.Table, threshold: float) -> pa.Table:
     """Links within a block of a leaf, or between two blocks of it."""
     x = unit_rows(matrix(table["vector"]))
     leaf, a, b = (table[c][0].as_py() for c in ("leaf", "first", "second"))
-    near = x @ x.T >= threshold
-    np.fill_diagonal(near, False)
-    if a != b:
-        block = table["block"].to_numpy()
-        near &= block[:, None] != block[None, :]
-    some = np.flatnonzero(near.any(axis=1))
-    near = near[np.ix_(some, some)]
-    weights, keys = table["n"].to_numpy()[some], table["key"].to_numpy()[some]
-    root = group_roots(len(some), *np.nonzero(near))
+    block = table["block"].to_numpy()
+    left, right = np.flatnonzero(block == a), np.flatnonzero(block == b)
+    rows = x[left]
+    near = rows @ (rows if a == b else x[right]).T >= threshold
+    if a == b:
+        np.fill_diagonal(near, False)
+    linked = near.any(axis=1), near.any(axis=0)
+    left, right, near = left[linked[0]], right[linked[1]], near[np.ix_(*linked)]
+    some = left if a == b else np.r_[left, right]
+    second = len(some) - len(right)  # where those of the second block begin
+    weights, keys = table["n"].to_numpy(), table["key"].to_numpy()[some]
+    ends = np.nonzero(near)
+    root = group_roots(len(some), ends[0], ends[1] + second)
     # Pairs that share an earlier leaf are counted there.
     leaves = [np.array(l) for l in table["leaves"].take(pa.array(some)).to_pylist()]
     earlier = [l[l < leaf] for l in leaves]
     met, which = np.unique(np.concatenate([*earlier, np.zeros(0, np.int64)]), return_inverse=True)
     within = np.zeros((len(some), len(met)), np.float32)
     within[np.repeat(np.arange(len(some)), [len(e) for e in earlier]), which] = 1
-    links = (near & (within @ within.T == 0)) @ weights
+    near &= within[: len(left)] @ within[second:].T == 0
+    links = near @ weights[right]
+    if a != b:
+        links = np.r_[links, weights[left] @ near]
     return pa.table({"key": keys, "links": pa.array(links, pa.int64()), "to": keys[root]})
 
 
@@ -126,7 +134,7 @@ def linked_vectors(
             yield pa.record_batch([*(batch[c] for c in ("key", "n", "vector")), leaves], names=["key", "n", "vector", "leaves"])
 
     spread = cut_lineage(classes.select("key", "n", "vector").mapInArrow(placed, "key bigint, n bigint, vector binary, leaves array<bigint>"))
-    sizes = spread.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / (4 * LEAF)).cast("int").alias("blocks"))
+    sizes = spread.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = spread.withColumn("leaf", F.explode("leaves")).join(sizes, "leaf")
     members = members.withColumn("block", F.pmod("key", "blocks").cast("int")).withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
     found = cut_lineage(
