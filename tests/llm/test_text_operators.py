@@ -6,6 +6,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -48,18 +49,20 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
+@cache
+def encoder_of(name: str) -> TextEncoder:
+    return TextEncoder(read_tokenizer(tokenizer_path(name)))
+
+
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=150, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from("aB éΣİ'st.,!1²\n\t\r\xa0\x1c\u0301中-<|>\u1c89\ua7da\u0378"), max_size=40))
 def test_ids_equal_those_of_the_whole_text(name, text):
-    encoder = ENCODERS.setdefault(name, TextEncoder(read_tokenizer(tokenizer_path(name))))
+    encoder = encoder_of(name)
     ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
     assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-ENCODERS: dict[str, TextEncoder] = {}
-
-
 def test_token_files_read_back_in_document_order(spark, docs, rows, no_docs, scratch_dir):
     tokenizer = Tokenizer.from_file(tokenizer_path(FILES[1]))
     token_files.write_token_files(docs, scratch_dir + "/ids", tokenizer_path(FILES[1]), end_id=1)
