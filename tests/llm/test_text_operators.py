@@ -210,6 +210,22 @@ def test_mix_reaches_its_targets(spark, no_docs):
     assert mixing.mix_sources(no_docs).isEmpty()
 
 
+def test_equal_rows_are_split_where_the_target_is_reached(spark):
+    """Made-up copies: 100 of one text without an id, and 61 of another beside other texts."""
+    copies = [(None, "one two three four", "a", 0, "x")] * 100
+    others = [(None, "five six seven", None, 0, "x")] * 61 + [(i, f"text {i}", None, 0, "x") for i in range(5)]
+    mixed = mixing.mix_sources(spark.createDataFrame(copies + others, DOCS).repartition(7), weights=(1, 1))
+    taken, targets = Counter(), {}
+    for r in mixed.collect():
+        taken[r["source"]] += r["size"] * r["copies"]
+        targets[r["source"]] = r["target"]
+        assert 0 <= r["copies"] <= 2
+    assert mixed.count() == 166 and targets["a"] < 400 * 2
+    assert all(abs(taken[s] - targets[s]) <= 2 for s in targets)
+    alone = mixing.mix_sources(spark.createDataFrame(copies, DOCS).repartition(7))
+    assert Counter(r["copies"] for r in alone.collect()) == {1: 50, 2: 50}
+
+
 def test_documents_with_larger_odds_are_taken_more_often(spark):
     """Made-up texts of one source, of which half has to be taken twice: 300 short ones and 300 long ones."""
     rng = random.Random(10)

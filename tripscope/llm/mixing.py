@@ -12,7 +12,9 @@ source's place in the order is found from sums over bins of the rank, so no
 task sorts a whole source; only the bin where the rest is reached is ordered.
 
 Null sources are one source, ordered last.  A null or empty text has size 0
-and is taken like others of its source.  Rows that repeat are ranked alike.
+and is taken like others of its source.  Rows that are equal in id and text
+are ranked alike; where the rest is reached among them, as many are taken as
+come nearest to it, no matter which.
 """
 
 from __future__ import annotations
@@ -54,6 +56,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: fl
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _some_of_equal_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_sampled`` set for the first ``_to._some`` of each source.
+
+    Rows are numbered within the parts in which they are stored, so no task
+    holds all that are equal.
+    """
+    stored = cut_lineage(rows.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    parts = stored.groupBy(F.col("source").alias("_of"), F.col("_part").alias("_in")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_of").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    number = F.row_number().over(Window.partitionBy("source", "_part").orderBy("_row"))
+    numbered = stored.withColumn("_number", number).join(parts, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_part") == F.col("_in")))
+    sampled = (F.col("_before") + F.col("_number") <= F.col("_to._some")).cast("int")
+    return numbered.withColumn("_sampled", sampled).select(*rows.columns)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
@@ -92,23 +110,30 @@ def mix_sources(
     reached = bins.join(plans, same_source).where("before < rest AND before + words >= rest")
     reached = reached.select("source", F.col("_bin").alias("cut_bin"), "before", "rest")
     inside = binned.join(reached, same_source & (F.col("_bin") == F.col("cut_bin")))
+    ties = inside.groupBy("source", "before", "rest", "_rank").agg(F.sum("_size").alias("words"), F.count(F.lit(1)).alias("rows"))
     step = Window.partitionBy("source").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("sum", F.col("before") + F.sum("_size").over(step))
-    # The document that reaches the rest is taken if that comes nearer to it than leaving it out.
-    near = inside.where(F.col("sum") - F.col("_size") / 2 <= F.col("rest")).groupBy("source").agg(F.max("_rank").alias("_last"))
+    room = F.col("rest") - F.col("before") - F.sum("words").over(step) + F.col("words")
+    # A document goes in where that comes nearer to the rest than leaving it out.
+    fitting = F.when(F.col("words") > 0, F.floor(room * F.col("rows") / F.col("words") + 0.5)).when(room >= 0, F.col("rows"))
+    near = ties.withColumn("_some", F.least(fitting, "rows")).where("_some > 0")
+    near = near.groupBy("source").agg(F.max(F.struct("_rank", "_some", "rows")).alias("_last"))
     edges = reached.join(near.withColumnRenamed("source", "_near"), F.col("source").eqNullSafe(F.col("_near")), "left")
-    edge = F.coalesce("_last", F.col("cut_bin") / BINS)
-    edges = edges.select(F.col("source").alias("_edge_source"), edge.alias("_edge"))
+    edge = F.coalesce("_last._rank", F.col("cut_bin") / BINS)
+    some = F.when(F.col("_last._some") < F.col("_last.rows"), F.col("_last._some"))  # null where all of that rank go in
+    edges = edges.select(F.col("source").alias("_edge_source"), edge.alias("_edge"), some.alias("_some"))
     plans = plans.join(edges, F.col("source").eqNullSafe(F.col("_edge_source")), "left")
-    plans = cut_lineage(plans.select(F.col("source").alias("_plan"), F.struct("source_size", "target", "whole", "_edge").alias("_to")))
+    plans = cut_lineage(plans.select(F.col("source").alias("_plan"), F.struct("source_size", "target", "whole", "_edge", "_some").alias("_to")))
 
-    sampled = F.coalesce(F.col("_rank") <= F.col("_to._edge"), F.lit(False)).cast("int")
     mixed = docs.withColumns({n: c for n, c in own.items() if n != "_source"})
     mixed = mixed.join(plans, F.col("source").eqNullSafe(F.col("_plan")))
+    mixed = mixed.withColumn("_sampled", F.coalesce(F.col("_rank") <= F.col("_to._edge"), F.lit(False)).cast("int"))
+    if not plans.where("_to._some IS NOT NULL").isEmpty():
+        split = F.coalesce((F.col("_rank") == F.col("_to._edge")) & F.col("_to._some").isNotNull(), F.lit(False))
+        mixed = mixed.where(~split).unionByName(_some_of_equal_rows(mixed.where(split)))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     return mixed.select(
         *kept, F.col("_size").alias("size"), F.col("_to.source_size").alias("source_size"),
-        F.col("_to.target").alias("target"), (F.col("_to.whole") + sampled).alias("copies"),
+        F.col("_to.target").alias("target"), (F.col("_to.whole") + F.col("_sampled")).alias("copies"),
     )
 
 
