@@ -1,8 +1,10 @@
-"""Spatial groupings of pickups: hotspot clusters and connected regions of
-busy cells."""
+"""Spatial groupings of pickups: hotspot clusters, clusters by density and
+connected regions of busy cells."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from tripscope.functions.calendar import in_period
 from tripscope.functions.location import has_location, location_cell
 from tripscope.operators.clustering import weighted_kmeans
 from tripscope.operators.components import connected_labels
+from tripscope.operators.density import density_clusters
 from tripscope.plans.common import POINT, latest_trips
 
 # Bounding box of the service area used for hotspot clustering (degrees).
 CITY_LAT = (40.4, 41.1)
 CITY_LON = (-74.3, -73.6)
+METRES_PER_DEGREE = 111_195
 
 
 def pickup_hotspot_clusters(
@@ -73,3 +77,26 @@ def busy_cell_regions(
         F.count(F.lit(1)).alias("region_cells"), F.sum("n").alias("region_pickups")
     )
     return tagged.join(sizes, "region").select("key", "n", "region", "region_cells", "region_pickups")
+
+
+def pickup_density_clusters(
+    spark: SparkSession, tables_dir: str, year: int = 2016, metres: float = 100, min_pickups: int = 20
+) -> DataFrame:
+    """Location cells of the city joined into clusters where pickups of ``year`` are dense.
+
+    A cell is dense if ``min_pickups`` lie within ``metres`` of it, its own
+    included.  Clusters take any shape, such as that of a busy avenue, and are
+    named after their busiest dense cell.  Cells near none have no cluster.
+    """
+    city = F.col("pickup_lat").between(*CITY_LAT) & F.col("pickup_lon").between(*CITY_LON)
+    rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year) & city)
+    cells = rows.groupBy(location_cell().alias("id")).agg(F.count(F.lit(1)).alias("w"))
+    gy, gx = cell_grid(F.col("id"))
+    # On a map that is true to scale in the middle of the city, and to half a percent at its edges.
+    across = METRES_PER_DEGREE * math.cos(math.radians(sum(CITY_LAT) / 2))
+    points = cells.withColumns({"x": gx / 10000 * across, "y": gy / 10000 * METRES_PER_DEGREE})
+    found = density_clusters(points, metres, min_pickups)
+    sizes = found.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_cells"), F.sum("w").alias("cluster_pickups"))
+    return found.join(sizes.where("cluster IS NOT NULL"), "cluster", "left").select(
+        F.col("id").alias("key"), F.col("w").alias("n"), F.col("core").alias("dense"), "cluster", "cluster_cells", "cluster_pickups"
+    )
