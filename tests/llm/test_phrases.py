@@ -50,12 +50,15 @@ def test_equals_counting_every_phrase(spark, folder):
     assert got == _plain(docs) and len(got) > 50
 
 
-def test_odd_texts_and_small_chunks(spark, monkeypatch):
+@pytest.mark.parametrize("limits", [{}, {"FILTER_BITS": 6}, {"FILTERED": 0}])
+def test_odd_texts_and_small_chunks(spark, monkeypatch, limits):
+    """With a bitmap that tells phrases apart, one that mixes them up, and none."""
     # Made-up texts: repeats, overlapping phrases, tabs, signs between pieces, letters outside ASCII, ties.
     rows = [("en", "A b a b a b, c d! C D"), (None, "x\ty z"), ("und", "x y Z"), ("en", None), ("en", ""), ("fr", "é É é É. é\né"),
             ("en", "no\x00nul no\x00nul \xa0 \xa0"), ("en", "a b c d e"), ("en", "a b c d e"), ("fr", "...")]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows * 2)], "lang_id int, lang string, text string").repartition(3)
-    monkeypatch.setattr(phrases, "BROADCAST_ROWS", 3)
+    for name, value in {"BROADCAST_ROWS": 3, **limits}.items():
+        monkeypatch.setattr(phrases, name, value)
     found, sizes = phrases.frequent_phrases(docs, at_least=2, chunk_words=7)
     ranked = phrases.scored_phrases(found).collect()
     expected = _plain(rows * 2, at_least=2)

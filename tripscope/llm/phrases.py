@@ -8,8 +8,11 @@ phrases are counted, and a semi-join leaves only frequent ones to be extended
 further: a phrase is never more frequent than its parts.
 
 Occurrences are stored in chunks of a few million words of one language.  A
-chunk counts its own phrases before anything is shuffled, and hears back which
-of them are frequent; the number of frequent phrases is not bounded anywhere.
+chunk counts its own phrases before anything is shuffled.  For the semi-join
+the frequent phrases go to all chunks as one bitmap of set size, by hash.  It
+may let through a phrase that is not frequent, which the next count then finds
+out, but never drops one.  Where there are too many for the bitmap, phrases are
+joined row by row.
 
 Texts are lower-cased (A to Z) and cut into pieces at punctuation and line
 ends; phrases do not cross pieces.  Null texts are empty, a null language is
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ CHUNK = 4_000_000  # words
 BREAK = b"\xff"  # between pieces; no text in UTF-8 holds this byte
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + b" ")
 BROADCAST_ROWS = 2_000_000
+FILTER_BITS = 26  # the bitmap has 2 to the power of this many bits: 8 MB
+FILTERED = 1 << FILTER_BITS - 3  # phrases it serves; one in eight others then passes
 RELATION = "chunk bigint, words binary, starts binary"
 
 
@@ -107,6 +112,30 @@ def _numbered(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return number
 
 
+def _bit(words: list[np.ndarray]) -> np.ndarray:
+    """The place in the bitmap of phrases given by their first words, second words and so on."""
+    mixed = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        mixed = (mixed ^ word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _bitmap(frequent: DataFrame, length: int) -> Broadcast:
+    """The bitmap of ``frequent`` phrases (``head``, and ``tail`` beyond two words), for every task."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [batch[c].to_numpy() for c in batch.schema.names]
+            at = _bit([part for pair in pairs for part in (pair >> 32, pair & 0xFFFFFFFF)][:length])
+            yield pa.record_batch([pa.array(at >> 6), pa.array(np.left_shift(np.int64(1), at & 63))], names=["part", "bits"])
+
+    parts = frequent.mapInArrow(placed, "part bigint, bits bigint").groupBy("part").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[parts["part"].to_numpy()] = parts["bits"].to_numpy()
+    return frequent.sparkSession.sparkContext.broadcast(bits)
+
+
 def _merged(row: dict[str, pa.Scalar], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Words by place, and the starts of phrases of ``length`` whose first words are frequent together, as are their last."""
     words, starts = unpacked(row["words"].as_py()), np.cumsum(unpacked(row["starts"].as_py()))
@@ -188,15 +217,24 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, at_least: int = 30, chun
         if length == longest:
             break
 
-        def extended(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
+        frequent = found.select(*key)
+        bitmap = _bitmap(frequent, length) if frequent.count() <= FILTERED else None
+
+        def extended(batches: Iterator[pa.RecordBatch], length: int = length, bitmap: Broadcast | None = bitmap) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
                 words, starts = _merged(row, length)
-                number = _numbered(words, starts, length)
-                kept = np.zeros(len(number) + 1, bool)
-                kept[number[row["found"].values.field("number").to_numpy()]] = True
-                yield _relation_row(row["chunk"], words, starts[kept[number]])
-
-        relation = relation.join(_marked(candidates, found.select(*key), key, "number"), "chunk").mapInArrow(extended, RELATION)
+                if bitmap:
+                    at = _bit([words[starts + i] for i in range(length)])
+                    kept = (bitmap.value[at >> 6] >> (at & 63) & 1).astype(bool)
+                else:
+                    number = _numbered(words, starts, length)
+                    marked = np.zeros(len(number) + 1, bool)
+                    marked[number[row["found"].values.field("number").to_numpy()]] = True
+                    kept = marked[number]
+                yield _relation_row(row["chunk"], words, starts[kept])
+
+        marks = relation if bitmap else relation.join(_marked(candidates, frequent, key, "number"), "chunk")
+        relation = marks.mapInArrow(extended, RELATION)
     return cut_lineage(phrases), sizes
 
 
