@@ -27,7 +27,6 @@ from tripscope.operators.components import connected_labels
 from tripscope.operators.lineage import cut_lineage
 
 REACH = 2  # blocks on every side that hold points within the radius
-BLOCK = ["bx", "by"]
 
 
 def _squared(a: str, b: str) -> Column:
@@ -37,10 +36,10 @@ def _squared(a: str, b: str) -> Column:
 
 def _in_reach(of: DataFrame, points: DataFrame, radius: float, offsets: list[tuple[int, int]]) -> DataFrame:
     """Pairs ``a`` (of ``of``) and ``b`` (of ``points``) within ``radius``, where the block of ``b`` is at one of ``offsets`` from that of ``a``."""
-    steps = F.explode(F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets)))
-    looking = of.withColumn("step", steps).withColumns({"to_x": F.col("bx") + F.col("step.dx"), "to_y": F.col("by") + F.col("step.dy")})
-    met = (F.col("a.to_x") == F.col("b.bx")) & (F.col("a.to_y") == F.col("b.by"))
-    return looking.alias("a").join(points.alias("b"), met & (_squared("a", "b") <= radius * radius))
+    # Blocks are numbered row by row, so a step to another one is always the same distance.
+    steps = F.explode(F.array(*(F.lit((dx << 32) + dy) for dx, dy in offsets)))
+    looking = of.withColumn("step", steps).withColumn("to", F.col("block") + F.col("step"))
+    return looking.alias("a").join(points.alias("b"), (F.col("a.to") == F.col("b.block")) & (_squared("a", "b") <= radius * radius))
 
 
 def _block_links(cores: DataFrame, radius: float) -> DataFrame:
@@ -50,7 +49,7 @@ def _block_links(cores: DataFrame, radius: float) -> DataFrame:
     above = [(0, dy) for dy in range(1, REACH + 1)]
     # Of the points on one line across, the last is nearest to all blocks further on.
     for across, along, offsets in (("x", "y", beside), ("y", "x", above)):
-        rims = cores.groupBy(*BLOCK, "block", along)
+        rims = cores.groupBy("block", along)
         last, first = (rims.agg(end(across).alias(across)) for end in (F.max, F.min))
         found = _in_reach(last, first, radius, offsets).select(F.col("a.block").alias("src"), F.col("b.block").alias("dst"))
         links = found if links is None else links.unionByName(found)
@@ -68,9 +67,9 @@ def density_clusters(points: DataFrame, radius: float, least_weight: float) -> D
     if radius <= 0:
         raise ValueError("the radius must be above 0")
     width = radius / math.sqrt(2) * (1 - 1e-9)
-    bx, by = (F.floor(F.col(c) / width) for c in ("x", "y"))
+    column, row = (F.floor(F.col(c) / width) for c in ("x", "y"))
     placed = points.select("id", F.col("x").cast("double"), F.col("y").cast("double"), "w").where("x IS NOT NULL AND y IS NOT NULL")
-    placed = cut_lineage(placed.withColumns({"bx": bx, "by": by, "block": F.shiftleft(bx, 32) + by}))
+    placed = cut_lineage(placed.withColumn("block", F.shiftleft(column, 32) + row))
     heavy = placed.groupBy("block").agg((F.sum("w") >= least_weight).alias("heavy"))
     placed = placed.join(heavy, "block")
 
@@ -79,13 +78,13 @@ def density_clusters(points: DataFrame, radius: float, least_weight: float) -> D
     around = _in_reach(light, placed, radius, everywhere).groupBy("a.id").agg(F.sum("b.w").alias("around"))
     dense = around.where(F.col("around") >= least_weight).select("id", F.lit(True).alias("dense"))
     core = F.col("heavy") | F.coalesce("dense", F.lit(False))
-    placed = cut_lineage(placed.join(dense, "id", "left").select("id", "x", "y", "w", *BLOCK, "block", core.alias("core")))
+    placed = cut_lineage(placed.join(dense, "id", "left").select("id", "x", "y", "w", "block", core.alias("core")))
 
     cores = placed.where("core")
     labels = connected_labels(cores.select(F.col("block").alias("id")).distinct(), _block_links(cores, radius))
     cores = cores.join(labels.select(F.col("id").alias("block"), "label"), "block")
     names = cores.groupBy("label").agg(F.min(F.struct((-F.col("w")).alias("w"), "id")).alias("first"))
-    cores = cut_lineage(cores.join(names, "label").select("id", "x", "y", "w", *BLOCK, F.col("first.id").alias("cluster")))
+    cores = cut_lineage(cores.join(names, "label").select("id", "x", "y", "w", "block", F.col("first.id").alias("cluster")))
 
     others = placed.where("NOT core")
     nearest = F.min(F.struct(F.round(_squared("a", "b"), 3).alias("far"), F.col("b.id").alias("id"), F.col("b.cluster").alias("cluster")))
