@@ -80,6 +80,24 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="tripscope-run-")
 
 
+@pytest.fixture
+def executed_plans(monkeypatch):
+    """Plans of all tables that are checkpointed during the test, as they were executed."""
+    from tripscope.operators import components, density, lineage
+    from tripscope.plans import spatial
+
+    plans = []
+
+    def cut_lineage(df):
+        cut = lineage.cut_lineage(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut
+
+    for module in (components, density, spatial):
+        monkeypatch.setattr(module, "cut_lineage", cut_lineage)
+    return plans
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -93,6 +93,14 @@ def test_connected_labels_match_union_find(spark):
     assert got == expected
 
 
+def test_a_long_chain_is_labelled_in_few_rounds_and_outside_the_driver(spark, executed_plans):
+    chain = spark.range(3000).selectExpr("id", "id AS src", "id + 1 AS dst")
+    labels = connected_labels(chain.select("id"), chain.where("dst < 3000"))
+    assert {r.label for r in labels.select("label").distinct().collect()} == {0} and labels.count() == 3000
+    assert len(executed_plans) <= 6
+    assert not [p for p in executed_plans if "BroadcastExchange" in p]
+
+
 def test_positions_without_exchange_reuse(spark):
     data, df = _rows(spark, n=200)
     spark.conf.set("spark.sql.exchange.reuse", "false")

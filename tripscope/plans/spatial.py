@@ -13,6 +13,7 @@ from tripscope.functions.location import has_location, location_cell
 from tripscope.operators.clustering import weighted_kmeans
 from tripscope.operators.components import connected_labels
 from tripscope.operators.density import density_clusters
+from tripscope.operators.lineage import cut_lineage
 from tripscope.plans.common import POINT, latest_trips
 
 # Bounding box of the service area used for hotspot clustering (degrees).
@@ -59,24 +60,25 @@ def busy_cell_regions(
 
     Neighbours are found with an equi-join on integer grid coordinates: every
     busy cell proposes its nine grid positions, so no pair of cells is
-    compared unless they touch.
+    compared unless they touch.  The joins are merge joins, so no table is
+    gathered in the driver, however many cells are busy.
     """
     rows = latest_trips(spark, tables_dir, *POINT).where(in_period("pickup_ts", year) & has_location())
     counts = rows.groupBy(location_cell().alias("key")).agg(F.count(F.lit(1)).alias("n"))
     gy, gx = cell_grid(F.col("key"))
-    busy = counts.where(F.col("n") >= min_count).select("key", "n", gy.alias("gy"), gx.alias("gx"))
+    busy = cut_lineage(counts.where(F.col("n") >= min_count).select("key", "n", gy.alias("gy"), gx.alias("gx")))
     offsets = F.explode(F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                                   for dy in (-1, 0, 1) for dx in (-1, 0, 1)]))
     proposals = busy.select(F.col("key").alias("src"), "gy", "gx", offsets.alias("_o")).select(
         "src", (F.col("gy") + F.col("_o.dy")).alias("gy"), (F.col("gx") + F.col("_o.dx")).alias("gx")
     )
-    edges = proposals.join(busy.select(F.col("key").alias("dst"), "gy", "gx"), ["gy", "gx"]).select("src", "dst")
+    edges = proposals.join(busy.select(F.col("key").alias("dst"), "gy", "gx").hint("merge"), ["gy", "gx"]).select("src", "dst")
     labels = connected_labels(busy.select(F.col("key").alias("id")), edges)
-    tagged = busy.join(labels.select(F.col("id").alias("key"), F.col("label").alias("region")), "key")
+    tagged = busy.join(labels.select(F.col("id").alias("key"), F.col("label").alias("region")).hint("merge"), "key")
     sizes = tagged.groupBy("region").agg(
         F.count(F.lit(1)).alias("region_cells"), F.sum("n").alias("region_pickups")
     )
-    return tagged.join(sizes, "region").select("key", "n", "region", "region_cells", "region_pickups")
+    return tagged.join(sizes.hint("merge"), "region").select("key", "n", "region", "region_cells", "region_pickups")
 
 
 def pickup_density_clusters(
@@ -97,6 +99,6 @@ def pickup_density_clusters(
     points = cells.withColumns({"x": gx / 10000 * across, "y": gy / 10000 * METRES_PER_DEGREE})
     found = density_clusters(points, metres, min_pickups)
     sizes = found.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_cells"), F.sum("w").alias("cluster_pickups"))
-    return found.join(sizes.where("cluster IS NOT NULL"), "cluster", "left").select(
+    return found.join(sizes.where("cluster IS NOT NULL").hint("merge"), "cluster", "left").select(
         F.col("id").alias("key"), F.col("w").alias("n"), F.col("core").alias("dense"), "cluster", "cluster_cells", "cluster_pickups"
     )
