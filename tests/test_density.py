@@ -53,6 +53,13 @@ def test_clusters_equal_the_plain_version(spark, step):
     assert density_clusters(frame.where("x > 1000"), 5, 12).isEmpty()
 
 
+def test_density_clusters_are_found_outside_the_driver(spark, executed_plans):
+    street = spark.range(300).selectExpr("id", "id * 2.0 AS x", "0.0 AS y", "1L AS w")
+    found = density_clusters(street, 5, 3)
+    assert [tuple(r) for r in found.groupBy("core", "cluster").count().collect()] == [(True, 0, 300)]
+    assert executed_plans and not [p for p in executed_plans if "BroadcastExchange" in p]
+
+
 def test_pickup_cells_by_density(spark, table_set):
     folder, con = table_set
     cells = con.execute(f"""WITH {LATEST_TRIPS_CTE} SELECT {CELL_SQL}, count(*) FROM latest

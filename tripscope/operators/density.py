@@ -13,7 +13,8 @@ the radius of each other.  That keeps crowded places cheap:
   and only from the rim of one to the rim of the other.  A rim has one point
   for each coordinate in the block.
 
-Clusters are the connected components of the linked blocks.
+Clusters are the connected components of the linked blocks.  All joins are
+merge joins, so no table of points or blocks is gathered in the driver.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def _in_reach(of: DataFrame, points: DataFrame, radius: float, offsets: list[tup
     # Blocks are numbered row by row, so a step to another one is always the same distance.
     steps = F.explode(F.array(*(F.lit((dx << 32) + dy) for dx, dy in offsets)))
     looking = of.withColumn("step", steps).withColumn("to", F.col("block") + F.col("step"))
-    return looking.alias("a").join(points.alias("b"), (F.col("a.to") == F.col("b.block")) & (_squared("a", "b") <= radius * radius))
+    return looking.alias("a").join(points.alias("b").hint("merge"), (F.col("a.to") == F.col("b.block")) & (_squared("a", "b") <= radius * radius))
 
 
 def _block_links(cores: DataFrame, radius: float) -> DataFrame:
@@ -71,24 +72,24 @@ def density_clusters(points: DataFrame, radius: float, least_weight: float) -> D
     placed = points.select("id", F.col("x").cast("double"), F.col("y").cast("double"), "w").where("x IS NOT NULL AND y IS NOT NULL")
     placed = cut_lineage(placed.withColumn("block", F.shiftleft(column, 32) + row))
     heavy = placed.groupBy("block").agg((F.sum("w") >= least_weight).alias("heavy"))
-    placed = placed.join(heavy, "block")
+    placed = placed.join(heavy.hint("merge"), "block")
 
     everywhere = [(dx, dy) for dx in range(-REACH, REACH + 1) for dy in range(-REACH, REACH + 1)]
     light = placed.where("NOT heavy")
     around = _in_reach(light, placed, radius, everywhere).groupBy("a.id").agg(F.sum("b.w").alias("around"))
     dense = around.where(F.col("around") >= least_weight).select("id", F.lit(True).alias("dense"))
     core = F.col("heavy") | F.coalesce("dense", F.lit(False))
-    placed = cut_lineage(placed.join(dense, "id", "left").select("id", "x", "y", "w", "block", core.alias("core")))
+    placed = cut_lineage(placed.join(dense.hint("merge"), "id", "left").select("id", "x", "y", "w", "block", core.alias("core")))
 
     cores = placed.where("core")
     labels = connected_labels(cores.select(F.col("block").alias("id")).distinct(), _block_links(cores, radius))
-    cores = cores.join(labels.select(F.col("id").alias("block"), "label"), "block")
+    cores = cores.join(labels.select(F.col("id").alias("block"), "label").hint("merge"), "block")
     names = cores.groupBy("label").agg(F.min(F.struct((-F.col("w")).alias("w"), "id")).alias("first"))
-    cores = cut_lineage(cores.join(names, "label").select("id", "x", "y", "w", "block", F.col("first.id").alias("cluster")))
+    cores = cut_lineage(cores.join(names.hint("merge"), "label").select("id", "x", "y", "w", "block", F.col("first.id").alias("cluster")))
 
     others = placed.where("NOT core")
     nearest = F.min(F.struct(F.round(_squared("a", "b"), 3).alias("far"), F.col("b.id").alias("id"), F.col("b.cluster").alias("cluster")))
     reached = _in_reach(others, cores, radius, everywhere).groupBy("a.id").agg(nearest.alias("core"))
-    others = others.select("id", "x", "y", "w").join(reached.select("id", F.col("core.cluster").alias("cluster")), "id", "left")
+    others = others.select("id", "x", "y", "w").join(reached.select("id", F.col("core.cluster").alias("cluster")).hint("merge"), "id", "left")
     columns = ["id", "x", "y", "w", "core", "cluster"]
     return cores.withColumn("core", F.lit(True)).select(columns).unionByName(others.withColumn("core", F.lit(False)).select(columns))
