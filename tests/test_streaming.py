@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
+import pytest
 
 from tripscope.plans.raw_files import typed_trip_rows
 from tripscope.sources import read_trip_files
@@ -149,6 +151,30 @@ def test_mean_distance_follows_corrections(spark, scratch_dir):
     assert (row.month, row.trips, row.mean_distance) == ("2016-01", 2, 3.0)
 
 
+@pytest.mark.parametrize("kind", ["hourly_pickups"])
+def test_running_results_keep_up_with_many_trips(spark, scratch_dir, kind):
+    """Made-up deliveries: many trips, then a later record of every tenth that moves it by an hour."""
+    landing, result, ck = (os.path.join(scratch_dir, n) for n in ("landing", "result", "ck"))
+    n = 150_000
+    for part, (step, hour, distance) in enumerate([(1, 8, 1.0), (10, 9, 3.0)]):
+        made = {
+            "trip_id": f"id * {step}", "pickup_ts": f"TIMESTAMP_NTZ '2016-01-04 0{hour}:00:00'", "trip_distance": str(distance),
+            "pickup_lat": "40.75", "pickup_lon": "-73.99", "received_at": f"TIMESTAMP_NTZ '2016-01-05 0{hour}:00:00'",
+        }
+        rows = spark.range(n // step).selectExpr(*[f"CAST({made.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in TRIP_SCHEMA])
+        rows.coalesce(1).write.parquet(os.path.join(landing, f"b{part}"))
+        began = time.monotonic()
+        getattr(ts, f"running_{kind}")(trip_record_stream(spark, landing + "/*"), result, ck).awaitTermination()
+        assert time.monotonic() - began < 30
+    rows = {tuple(r) for r in read_running_result(spark, result).collect()}
+    assert rows == {
+        "pickups_by_location": {("2016-01", "(40.7500,-73.9900)", n)},
+        "hourly_pickups": {(dt.datetime(2016, 1, 4, 8), n * 9 // 10, n * 9 // 10), (dt.datetime(2016, 1, 4, 9), n // 10, n // 10)},
+        "mean_distance_by_month": {("2016-01", n, n * 1.2)},
+        "weekday_counts": {("MONDAY", n)},
+    }[kind]
+
+
 def test_a_batch_that_empties_every_group_leaves_no_rows(spark, scratch_dir):
     """Signed changes made up for the test: a group is counted, taken back, and another one counted."""
     from pyspark.sql import functions as F

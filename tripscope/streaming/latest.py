@@ -1,106 +1,55 @@
 """Latest delivery per trip on a stream, as signed changes.
 
 A trip can be delivered several times; the delivery with the greatest
-``received_at`` is the true one.  Per trip id the state keeps the arrival
-time and the derived values of the current delivery.  When a later delivery
-arrives, the state emits a retraction of the old values (sign -1) and the new
-values (sign +1); repeats and older deliveries emit nothing.  Summing the
-signs of any grouping gives counts over the latest deliveries only, whatever
-order the records arrive in.
-
-The per-trip logic is a small pandas function run by
-``applyInPandasWithState``: Spark shuffles by trip id, stores the state in
-its fault-tolerant state store and checkpoints it with the query.
+``received_at`` is the true one.  The latest delivery of every trip is kept in
+files beside the stream's checkpoint: each micro-batch adds one part with the
+trips it changes, their new values and those they replace.  The part gives the
+changes of the batch, a retraction of the old values (sign -1) and the new
+values (sign +1); repeats and older deliveries give none.  Summing the signs of
+any grouping gives counts over the latest deliveries only, whatever order the
+records arrive in.
+
+A batch that runs again after a failure reads the parts before it and replaces
+only its own, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import sys
-import warnings
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_EPOCH = "1970-01-01 00:00:00"
 
-# The per-trip step runs in Python workers; ship it with the plan instead of
-# requiring this package to be installed where the tasks run.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _parts(checkpoint_path: str) -> str:
+    return f"{checkpoint_path.rstrip('/')}/latest"
 
 
-def latest_delivery_deltas(stream: DataFrame, values: dict[str, F.Column], types: dict[str, T.DataType]) -> DataFrame:
-    """Signed changes ``(trip_id, sign, <values>)`` of the latest delivery.
+def latest_delivery_deltas(
+    batch: DataFrame, batch_id: int, values: dict[str, F.Column], checkpoint_path: str
+) -> DataFrame:
+    """Signed changes ``(trip_id, sign, <values>)`` that a micro-batch makes to
+    the latest deliveries kept under ``checkpoint_path``.
 
     ``values`` maps output names to expressions over a trip record (e.g. the
-    pickup month and cell); ``types`` gives their Spark types.
-    """
-    names = list(values)
-    version = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("received_at"))
-    prepared = stream.select("trip_id", version.alias("_version"), *[values[n].alias(n) for n in names])
-    value_fields = [T.StructField(n, types[n]) for n in names]
-    out_schema = T.StructType(
-        [T.StructField("trip_id", T.LongType()), T.StructField("sign", T.IntegerType())] + value_fields
-    )
-    state_schema = T.StructType([T.StructField("_version", T.LongType())] + value_fields)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Null values (a retraction of a trip without a cell) are data here;
-        # keep pandas from warning about all-null columns when batches merge.
-        warnings.filterwarnings("ignore", message=".*empty or all-NA entries.*", category=FutureWarning)
-        # Keep only the running latest row, chunk by chunk, so a trip delivered
-        # very many times never has all its rows in memory at once.
-        newest = None
-        for pdf in batches:
-            if len(pdf):
-                candidate = pdf.loc[pdf["_version"].idxmax()]
-                if newest is None or candidate["_version"] > newest["_version"]:
-                    newest = candidate
-        if newest is None:
-            return
-        if state.exists:
-            old = state.get
-            if old[0] >= newest["_version"]:
-                return
-            rows = [(key[0], -1, *old[1:]), (key[0], 1, *[_plain(newest[n]) for n in names])]
-        else:
-            rows = [(key[0], 1, *[_plain(newest[n]) for n in names])]
-        state.update((int(newest["_version"]), *[_plain(newest[n]) for n in names]))
-        yield pd.DataFrame(rows, columns=["trip_id", "sign", *names])
-
-    return prepared.groupBy("trip_id").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _plain(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if v is pd.NaT:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def read_latest_state(spark, checkpoint_path: str) -> DataFrame:
-    """The latest delivery of every trip seen so far, read from the stream's
-    state store: ``(trip_id, received_at, <values>)``.
-
-    The state store is the upserted trip table of the stream -- one row per
-    trip id, replaced when a later delivery arrives -- versioned and
-    checkpointed with the query, so this read matches the last committed
-    micro-batch.
+    pickup month and cell).
     """
-    state = spark.read.format("statestore").load(checkpoint_path)
-    fields = [f.name for f in state.schema["value"].dataType["groupState"].dataType.fields if f.name != "_version"]
-    received = F.timestamp_add("MICROSECOND", F.col("value.groupState._version"), F.lit(_EPOCH).cast("timestamp_ntz"))
-    return state.select(
-        F.col("key.trip_id").alias("trip_id"),
-        received.alias("received_at"),
-        *[F.col(f"value.groupState.{f}").alias(f) for f in fields],
-    )
+    spark, path = batch.sparkSession, _parts(checkpoint_path)
+    record = F.struct("received_at", *[expr.alias(name) for name, expr in values.items()])
+    changed = batch.groupBy("trip_id").agg(F.max(record).alias("new"))
+    if batch_id == 0:
+        changed = changed.withColumn("old", F.lit(None).cast(changed.schema["new"].dataType))
+    else:
+        known = spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("trip_id", F.col("new").alias("old"))
+        known = known.join(changed.select("trip_id"), "trip_id", "left_semi").groupBy("trip_id").agg(F.max("old").alias("old"))
+        changed = changed.join(known, "trip_id", "left").where("old IS NULL OR new.received_at > old.received_at")
+    part = f"{path}/batch_id={batch_id}"
+    changed.write.mode("overwrite").parquet(part)
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("of")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("of")))
+    changes = spark.read.schema(changed.schema).parquet(part).select("trip_id", F.inline(signed)).where("of IS NOT NULL")
+    return changes.select("trip_id", "sign", *[F.col("of")[name].alias(name) for name in values])
+
+
+def read_latest_state(spark: SparkSession, checkpoint_path: str) -> DataFrame:
+    """The latest delivery of every trip seen so far by the stream with this
+    checkpoint: ``(trip_id, received_at, <values>)``."""
+    parts = spark.read.parquet(_parts(checkpoint_path))
+    return parts.groupBy("trip_id").agg(F.max("new").alias("new")).select("trip_id", "new.*")

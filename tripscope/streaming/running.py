@@ -11,7 +11,7 @@ once a group was counted, and are left out when the result is read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,18 +47,20 @@ def _merge_batch(
 
 
 def run_running_aggregate(
-    changes: DataFrame, keys: Sequence[str], sums: dict[str, F.Column], count: str, result_path: str,
-    checkpoint_path: str, available_now: bool = True, processing_time: str | None = None,
+    stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame], keys: Sequence[str], sums: dict[str, F.Column],
+    count: str, result_path: str, checkpoint_path: str, available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that keeps ``sum(expr)`` per ``keys`` of a signed change
-    stream in ``result_path``; ``count`` names the sum whose zero drops a
-    group.  Returns the started query."""
-    spark = changes.sparkSession
+    """Start a query that keeps ``sum(expr)`` per ``keys`` in ``result_path``.
+
+    ``changes`` gives the signed changes of a micro-batch of ``stream`` and its
+    number; ``count`` names the sum whose zero drops a group.  Returns the
+    started query."""
+    spark = stream.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(spark, batch, batch_id, result_path, keys, sums, count)
+        _merge_batch(spark, changes(batch, batch_id), batch_id, result_path, keys, sums, count)
 
-    writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
