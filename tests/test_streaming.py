@@ -151,7 +151,7 @@ def test_mean_distance_follows_corrections(spark, scratch_dir):
     assert (row.month, row.trips, row.mean_distance) == ("2016-01", 2, 3.0)
 
 
-@pytest.mark.parametrize("kind", ["hourly_pickups", "mean_distance_by_month", "pickups_by_location"])
+@pytest.mark.parametrize("kind", ["hourly_pickups", "mean_distance_by_month", "pickups_by_location", "weekday_counts"])
 def test_running_results_keep_up_with_many_trips(spark, scratch_dir, kind):
     """Made-up deliveries: many trips, then a later record of every tenth that moves it by an hour."""
     landing, result, ck = (os.path.join(scratch_dir, n) for n in ("landing", "result", "ck"))
