@@ -11,7 +11,7 @@ import pytest
 
 from tripscope.plans.raw_files import typed_trip_rows
 from tripscope.sources import read_trip_files
-from tripscope.streaming import read_running_result
+from tripscope.streaming import latest_delivery_deltas, read_running_result
 from tripscope.streaming import trip_streams as ts
 from tripscope.streaming.sources import TRIP_SCHEMA, trip_record_stream
 from tripscope.streaming.trip_table import read_trip_table, start_trip_table
@@ -175,6 +175,22 @@ def test_running_results_keep_up_with_many_trips(spark, scratch_dir, kind):
     }[kind]
 
 
+@pytest.mark.parametrize("kind, values", [("mean_distance_by_month", ["month", "distance"])])
+def test_batches_hold_only_what_is_counted(spark, scratch_dir, monkeypatch, kind, values):
+    seen = []
+
+    def deltas(batch, *rest):
+        seen.append(batch.columns)
+        return latest_delivery_deltas(batch, *rest)
+
+    monkeypatch.setattr(ts, "latest_delivery_deltas", deltas)
+    landing, result, ck = (os.path.join(scratch_dir, n) for n in ("landing", "result", "ck"))
+    spark.createDataFrame([_trip(1, "2016-01-01 08:00:00", "2016-01-01 09:00:00")], TRIP_SCHEMA).write.parquet(landing)
+    getattr(ts, f"running_{kind}")(trip_record_stream(spark, landing), result, ck).awaitTermination()
+    assert seen == [["trip_id", "received_at", *values]]
+    assert read_running_result(spark, result).count() == 1
+
+
 def test_a_batch_that_empties_every_group_leaves_no_rows(spark, scratch_dir):
     """Signed changes made up for the test: a group is counted, taken back, and another one counted."""
     from pyspark.sql import functions as F
