@@ -175,7 +175,9 @@ def test_running_results_keep_up_with_many_trips(spark, scratch_dir, kind):
     }[kind]
 
 
-@pytest.mark.parametrize("kind, values", [("mean_distance_by_month", ["month", "distance"])])
+@pytest.mark.parametrize("kind, values", [
+    ("mean_distance_by_month", ["month", "distance"]), ("pickups_by_location", ["month", "key"]), ("weekday_counts", ["key"]),
+])
 def test_batches_hold_only_what_is_counted(spark, scratch_dir, monkeypatch, kind, values):
     seen = []
 
