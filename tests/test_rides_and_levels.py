@@ -149,6 +149,21 @@ def test_line_files_keep_names_places_and_text(spark, scratch_dir):
     assert sorted(map(tuple, got)) == sorted(rows)
 
 
+def test_text_files_are_whole_over_many_arrow_batches(spark, scratch_dir):
+    """Made-up lines: empty ones, ones beyond ASCII, and files that end within a batch."""
+    lines = {f"{f}.csv": [["", "é" * (i % 7), f"{f},{i}", "\r"][i % 4] for i in range(5 + 40 * f)] for f in range(6)}
+    rows = [(f, at, line) for f, of in lines.items() for at, line in enumerate(of)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        table = spark.createDataFrame(rows, "file_name string, byte_offset long, line string").repartition(3)
+        assert write_line_files(table, scratch_dir + "/files") == 6
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for f, of in lines.items():
+        with open(f"{scratch_dir}/files/{f}", "rb") as file:
+            assert file.read() == "".join(line + "\n" for line in of).encode()
+
+
 def test_silences_are_reported_once_whatever_the_batches(spark, scratch_dir):
     start = dt.datetime(2016, 1, 1)
     rnd = random.Random(7)
