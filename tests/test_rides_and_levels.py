@@ -126,6 +126,15 @@ def test_a_refresh_leaves_other_dates_alone_and_empties_dates(spark, scratch_dir
     assert files(1) == untouched
 
 
+def test_many_trips_share_the_same_rides_in_steps(spark, monkeypatch, sf_dir):
+    rows = {tuple(r) for r in shared_rides.shared_ride_pairs_year(spark, sf_dir).collect()}
+    waits, found = [], shared_rides.fitting_pairs
+    monkeypatch.setattr(shared_rides, "TRIPS_AT_ONCE", 300)
+    monkeypatch.setattr(shared_rides, "fitting_pairs", lambda trips, wait, metres: waits.append(wait) or found(trips, wait, metres))
+    assert {tuple(r) for r in shared_rides.shared_ride_pairs_year(spark, sf_dir).collect()} == rows != set()
+    assert waits == [5, 19, 75, 300]
+
+
 def test_monthly_files(spark, table_set):
     folder, duck = table_set
     assert_same_rows(monthly_files.monthly_trip_files(spark, folder), duck, monthly_files.MONTHLY_TRIP_FILES_SQL)

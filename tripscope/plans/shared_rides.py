@@ -10,6 +10,10 @@ Of the fitting pairs those with the shortest wait are taken first, each trip
 once.  That order needs no single task: a pair is next in line for both its
 trips at some point, and all such pairs can be taken at once.  Rounds go on
 until no pair is left.
+
+The more trips there are, the more of them fit each one.  Of many trips, pairs
+with a very short wait are therefore found and taken first, and longer waits
+looked at only for the trips that are left.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ from tripscope.operators.lineage import cut_lineage
 from tripscope.plans.common import latest_trips
 
 EARTH_METRES = 6_371_000
-BLOCK_FACTOR = 3  # blocks are this many times as wide as what they are searched for
+TRIPS_AT_ONCE = 2_000_000  # more trips are paired in several steps of growing waits
+BLOCK_FACTOR = 5  # blocks are this many times as wide as what they are searched for
 
 
 def _metres(lat: Column, lon: Column) -> list[Column]:
@@ -49,13 +54,19 @@ def fitting_pairs(trips: DataFrame, seconds: int = 300, metres: int = 1000) -> D
     def block(value: Column, width: float) -> Column:
         return F.floor(value / (BLOCK_FACTOR * width))
 
-    home = rows.withColumn("block", F.xxhash64(*(block(F.col(c), r) for c, r in reach.items())))
+    # On the ground two of the three numbers of a point tell places apart; blocks over the third would only need more
+    # copies of every trip.  The third is the one that is greatest where most trips are.
+    sizes = rows.agg(*[F.avg(F.abs(f"p{i}")) for i in range(6)]).first()
+    spare = {f"p{max(end, key=lambda i: sizes[i] or 0)}" for end in (range(3), range(3, 6))}
+    blocked = {c: r for c, r in reach.items() if c not in spare}
+
+    home = rows.withColumn("block", F.xxhash64(*(block(F.col(c), r) for c, r in blocked.items())))
     found = rows
-    for i, (c, r) in enumerate(reach.items()):
+    for i, (c, r) in enumerate(blocked.items()):
         # Each pair is looked for once, from its later trip.
         high = F.col(c) if c == "at" else F.col(c) + r
         found = found.withColumn(f"b{i}", F.explode(F.sequence(block(F.col(c) - r, r), block(high, r))))
-    found = found.select(*rows.columns, F.xxhash64(*(f"b{i}" for i in range(len(reach)))).alias("block"))
+    found = found.select(*rows.columns, F.xxhash64(*(f"b{i}" for i in range(len(blocked)))).alias("block"))
 
     a, b = home.alias("a"), found.alias("b")
     gap = F.col("b.at") - F.col("a.at")
@@ -87,11 +98,24 @@ def shortest_first(pairs: DataFrame) -> DataFrame:
     return taken
 
 
+def shared_rides(trips: DataFrame, seconds: int = 300, metres: int = 1000) -> DataFrame:
+    """``gap``, ``low`` and ``high`` of the trips that share a taxi, each paired once, shortest wait first."""
+    left, taken = cut_lineage(trips), None
+    steps = max(0, math.ceil(math.log(max(left.count(), 1) / TRIPS_AT_ONCE, 4)))
+    for wait in sorted({math.ceil(seconds / 4**i) for i in range(steps + 1)}):
+        if taken is not None:
+            gone = taken.select(F.explode(F.array("low", "high")).alias("trip_id"))
+            left = cut_lineage(left.join(gone, "trip_id", "left_anti"))
+        new = shortest_first(fitting_pairs(left, wait, metres))
+        taken = new if taken is None else taken.unionByName(new)
+    return taken
+
+
 def shared_ride_pairs_year(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
     """Trips of ``year`` that could have shared one taxi, each paired once, shortest wait first."""
     ends = [("pickup_lat", "pickup_lon"), ("dropoff_lat", "dropoff_lon")]
     trips = latest_trips(spark, tables_dir, "pickup_ts", *ends[0], *ends[1]).where(in_period("pickup_ts", year))
     for lat, lon in ends:
         trips = trips.where(has_location(lat, lon) & in_coordinate_range(lat, lon))
-    pairs = shortest_first(fitting_pairs(trips))
+    pairs = shared_rides(trips)
     return pairs.select(F.col("low").alias("trip_id"), F.col("high").alias("partner_id"), F.expr("gap div 1000000").alias("gap_seconds"))
