@@ -7,21 +7,30 @@ Spark MLlib's ``KMeans`` (k-means|| seeding, weighted Lloyd steps run as
 distributed aggregations) brings the centres close to a fixed point; exact
 Lloyd steps then finish the job: each assigns every point to its nearest
 centre -- the centres are ``k`` literals in the expression, so there is no
-join -- and averages the points per centre with a partial aggregate; only
-``k`` rows reach the driver.  Steps stop when no centre moves, so every centre
+join -- and sums the points per centre with a partial aggregate; only ``k``
+rows reach the driver.  Steps stop when no centre moves, so every centre
 is the mean of its points and every point sits at a nearest centre (ties to
-the lower label).  Every step starts from the same persisted points, so the
-lineage does not grow with the number of steps.
+the lower label).
+
+Late steps move the centres very little, and only points near the border of
+two clusters can change sides.  The others are summed once per centre, and
+steps read the points near borders only, until a centre has moved so far that
+another point could change.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REACH_STEPS = 20  # centres may move this many times their last step before borders are drawn anew
+ROUNDING = 1e-9  # more than distances are off by, as a share of them
+
 
 def _sq_dist(cx: float, cy: float) -> Column:
     return (F.col("x") - F.lit(cx)) ** 2 + (F.col("y") - F.lit(cy)) ** 2
@@ -38,6 +47,22 @@ def nearest_centre(centres: list[tuple[float, float]]) -> tuple[Column, Column]:
     return label, best
 
 
+def _lead(centres: list[tuple[float, float]]) -> Column:
+    """How much farther than its nearest centre a point's second nearest is."""
+    if len(centres) == 1:
+        return F.lit(math.inf)
+    by_distance = F.array_sort(F.array(*[F.sqrt(_sq_dist(*c)) for c in centres]))
+    return by_distance[1] * (1 - ROUNDING) - by_distance[0]
+
+
+def _sums(points: DataFrame, centres: list[tuple[float, float]]) -> dict[int, tuple[int, float, float]]:
+    """Weight and weighted sums of ``x`` and ``y`` of the points nearest to each centre."""
+    sums = points.groupBy(nearest_centre(centres)[0].alias("c")).agg(
+        F.sum("w"), F.sum(F.col("x") * F.col("w")), F.sum(F.col("y") * F.col("w"))
+    )
+    return {c: tuple(of) for c, *of in sums.collect()}
+
+
 def _seed_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
     """Centres from MLlib's weighted k-means; fewer than ``k`` distinct points
     give one centre per point."""
@@ -65,26 +90,30 @@ def weighted_kmeans(
     point farthest from its own centre.
     """
     pts = points.select(F.col("x").cast("double"), F.col("y").cast("double"), F.col("w").cast("long"))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    near = pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = _seed_centres(pts, k, seed)
         shift = tol + 1 if centres else 0.0
+        settled, start, reach, step = {}, centres, math.inf, math.inf
         while shift > tol:
+            if max(map(math.dist, start, centres)) > reach or reach > 10 * REACH_STEPS * step:
+                if near is not pts:
+                    near.unpersist()
+                start, reach = centres, REACH_STEPS * step
+                border = _lead(centres) <= 2 * reach
+                settled = _sums(pts.where(~border), centres)
+                near = pts.where(border).coalesce(points.sparkSession.sparkContext.defaultParallelism).persist()
             label, distance = nearest_centre(centres)
-            means = (
-                pts.withColumn("_c", label)
-                .groupBy("_c")
-                .agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mx"),
-                     (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("my"))
-                .collect()
-            )
-            moved = {int(r["_c"]): (r["mx"], r["my"]) for r in means}
+            sums = _sums(near, centres)
+            for c, held in settled.items():
+                sums[c] = [a + b for a, b in zip(held, sums.get(c, (0, 0.0, 0.0)))]
+            moved = {c: (wx / w, wy / w) for c, (w, wx, wy) in sums.items()}
             if lost := [i for i in range(len(centres)) if i not in moved]:
                 far = pts.orderBy(distance.desc(), "x", "y").limit(len(lost)).collect()
                 moved |= {i: (r["x"], r["y"]) for i, r in zip(lost, far)}
             new = [moved[i] for i in range(len(centres))]
             shift = max((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 for a, b in zip(new, centres))
-            centres = new
+            centres, step = new, math.sqrt(shift)
         label, best = nearest_centre(centres)
         stats = {
             int(r["cluster"]): (int(r["n"]), float(r["sse"]))
@@ -95,5 +124,6 @@ def weighted_kmeans(
         rows = [(i, float(cx), float(cy), *stats.get(i, (0, 0.0))) for i, (cx, cy) in enumerate(centres)]
         return points.sparkSession.createDataFrame(rows, "cluster int, cx double, cy double, n long, sse double")
     finally:
+        near.unpersist()
         pts.unpersist()
 
