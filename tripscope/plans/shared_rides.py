@@ -29,7 +29,7 @@ from tripscope.operators.lineage import cut_lineage
 from tripscope.plans.common import latest_trips
 
 EARTH_METRES = 6_371_000
-TRIPS_AT_ONCE = 2_000_000  # more trips are paired in several steps of growing waits
+TRIPS_AT_ONCE = 6_000_000  # more trips are paired in several steps of growing waits
 BLOCK_FACTOR = 5  # blocks are this many times as wide as what they are searched for
 
 
