@@ -105,3 +105,22 @@ def test_cell_text_matches_decimal_rounding(spark):
         for v, cell in zip(values, got):
             num = _expected_cell_number(v, digits)
             assert cell == f"({num},{num})", v
+
+
+def test_common_cells_and_months_need_no_pattern(spark):
+    """Made-up points and times: the texts equal those of a format pattern, which is left to rare values."""
+    from pyspark.sql import functions as F
+
+    from tripscope.functions.calendar import month_label
+
+    points = spark.range(20_000).selectExpr(
+        "CAST((id - 10000) / 32.0 / pow(2, id % 7) AS FLOAT) AS a", "CAST((rand(3) - 0.5) * 360 AS FLOAT) AS b", "(rand(5) - 0.5) * 3000 AS c"
+    )
+    rare = "SELECT FLOAT(v) a, FLOAT(v) b, DOUBLE(v) c FROM VALUES ('NaN'), ('-Infinity'), ('-0.0'), ('1e20'), ('-1e-30'), ('999.99999'), (NULL) AS t(v)"
+    points = points.union(spark.sql(rare))
+    for lat, lon in (("a", "b"), ("b", "a"), ("b", "c")):
+        for digits in (0, 1, 4, 8):
+            pattern = F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.format_string(f"(%.{digits}f,%.{digits}f)", lat, lon))
+            assert points.where(~location_cell(lat, lon, digits).eqNullSafe(pattern)).count() == 0
+    times = spark.sql("SELECT TIMESTAMP_NTZ '0001-01-31 00:00:00' + make_ym_interval(id * 7, 3) AS t FROM range(20000)")
+    assert times.where(month_label("t") != F.format_string("%04d-%02d", F.year("t"), F.month("t"))).count() == 0
