@@ -194,3 +194,22 @@ def test_silences_are_reported_once_whatever_the_batches(spark, scratch_dir):
             start_silent_sender_alerts(stream, f"{root}/alerts", f"{root}/state", f"{root}/ck").awaitTermination()
         alerts = spark.read.parquet(f"{root}/alerts").select("vendor_id", "silent_since", "alert_at").collect()
         assert len(alerts) == len(expected) and {tuple(r) for r in alerts} == expected
+
+
+def test_daily_counts_do_not_sort_whole_pieces_of_a_scan(spark, scratch_dir, monkeypatch):
+    """Made-up deliveries: they are spread before the latest of each trip are found."""
+    from tripscope.operators.dedup import latest_deliveries
+    from tripscope.plans import daily_counts
+
+    plans = []
+
+    def latest(deliveries):
+        plans.append(deliveries._jdf.queryExecution().executedPlan().toString())
+        return latest_deliveries(deliveries)
+
+    monkeypatch.setattr(daily_counts, "latest_deliveries", latest)
+    made = "id % 5 AS trip_id, TIMESTAMP_NTZ '2016-01-05 08:00:00' + make_dt_interval(id) AS received_at"
+    rows = spark.range(10).selectExpr(*made.split(", ", 1), "TIMESTAMP_NTZ '2016-01-04 08:00:00' AS pickup_ts", "FLOAT(40.75) AS pickup_lat", "FLOAT(-73.99) AS pickup_lon")
+    daily_counts.store_daily_counts(rows, f"{scratch_dir}/counts")
+    assert len(plans) == 1 and "hashpartitioning(trip_id" in plans[0]
+    assert [r.n for r in daily_counts.read_daily_counts(spark, f"{scratch_dir}/counts").collect()] == [5]

@@ -28,6 +28,14 @@ def _write(counts: DataFrame, path: str, mode: str) -> None:
     ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date").parquet(path)
 
 
+def _spread(deliveries: DataFrame) -> DataFrame:
+    """The same rows in parts of bounded size, however large the pieces are that a scan reads.
+
+    Each part is sorted to find its latest deliveries.  Those of one trip may lie in several parts.
+    """
+    return deliveries.repartition("trip_id", "received_at")
+
+
 def _located(deliveries: DataFrame, change: int) -> DataFrame:
     latest = latest_deliveries(deliveries).where(has_location())
     return latest.select(_date(), location_cell().alias("key"), F.lit(change).cast("long").alias("n"))
@@ -35,7 +43,7 @@ def _located(deliveries: DataFrame, change: int) -> DataFrame:
 
 def store_daily_counts(deliveries: DataFrame, path: str) -> None:
     """Store pickups per date and cell of all ``deliveries`` so far in a new table at ``path``."""
-    counts = _located(deliveries, 1).groupBy("pickup_date", "key").agg(F.sum("n").alias("n"))
+    counts = _located(_spread(deliveries), 1).groupBy("pickup_date", "key").agg(F.sum("n").alias("n"))
     _write(counts.withColumn("rewritten", F.lit(False)), path, "errorifexists")
 
 
@@ -48,9 +56,10 @@ def refresh_daily_counts(path: str, earlier: DataFrame, later: DataFrame) -> Non
     that its old rows are replaced too.
     """
     spark = later.sparkSession
-    before = earlier.join(later.select("trip_id").distinct(), "trip_id", "left_semi")
+    # Few trips are delivered again; theirs are found once, not for each use below.
+    before = cut_lineage(earlier.join(later.select("trip_id"), "trip_id", "left_semi"))
     touched = later.select(_date()).union(latest_deliveries(before).select(_date())).distinct()
-    changes = _located(before, -1).union(_located(later.unionByName(before), 1))
+    changes = _located(before, -1).union(_located(_spread(later.unionByName(before)), 1))
     stored = spark.read.parquet(path).join(touched, "pickup_date", "left_semi").select("pickup_date", "key", "n")
     emptied = touched.select("pickup_date", F.lit(None).cast("string").alias("key"), F.lit(0).cast("long").alias("n"))
     counts = stored.union(changes).union(emptied).groupBy("pickup_date", "key").agg(F.sum("n").alias("n"))
